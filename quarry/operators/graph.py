@@ -1,12 +1,12 @@
 """Friend-graph operators over directed listings ``user_id, friend_id``.
 
 The graph is kept as an edge table, never as per-member arrays, so a member with
-millions of friends is spread over many tasks. Mutual friends come from listing the
-graph's triangles once each: every edge is directed from the lower to the higher
-``(degree, id)`` end, which bounds the out-degree of every member by the square root of
-twice the edge count, and a wedge ``x -> y -> z`` closed by the edge ``x -> z`` is a
-triangle (Suri and Vassilvitskii, WWW 2011). A triangle credits each of its three pairs
-with the third member, so results stay exact for hubs without any cap.
+millions of friends is spread over many tasks. Mutual friends probe each pair from its
+end with the shorter listing. Triangles are listed once each: every edge is directed
+from the lower to the higher ``(degree, id)`` end, which bounds every out-degree by the
+square root of twice the edge count, and a wedge ``x -> y -> z`` closed by the edge
+``x -> z`` is a triangle (Suri and Vassilvitskii, WWW 2011). Results stay exact for hubs
+without any cap.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import scratch_root
 from quarry.sources.adjacency import parse_friend_lists
 
 
@@ -85,24 +86,34 @@ def triangles(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
     return wedges.join(closing, ["x", "z"]).select("x", "y", "z")
 
 
-def _pair(p: str, q: str, third: str) -> F.Column:
-    return F.struct(
-        F.least(p, q).alias("user_a"), F.greatest(p, q).alias("user_b"), F.col(third).alias("m")
-    )
-
-
 def mutual_friends(edges: DataFrame) -> DataFrame:
-    """For every friend pair, the friends both share.
+    """For every friend pair, the ids both members list.
 
     Output ``user_a, user_b, mutual_friends`` (ascending, without the pair itself) and
-    ``mutual_count``. Pairs with no mutual friend keep an empty list and 0.
+    ``mutual_count``; pairs with no shared id keep an empty list and 0. A shared id need
+    not list either member back.
+
+    Each pair is probed from the end with the shorter listing (ties by id): that end's
+    listings are joined to the pair, then kept when the other end lists the same id.
+    Probing from the shorter side bounds the rows by the sum over pairs of the smaller
+    listing size, O(m^1.5) for m listings, however large the hubs are.
     """
     pairs = mutual_pairs(edges).persist()
-    tri = triangles(pairs)
-    credits = tri.select(
-        F.explode(F.array(_pair("x", "y", "z"), _pair("x", "z", "y"), _pair("y", "z", "x"))).alias("c")
-    ).select("c.*")
-    lists = credits.groupBy("user_a", "user_b").agg(
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+    da = sizes.select(F.col("user_id").alias("user_a"), F.col("d").alias("da"))
+    db = sizes.select(F.col("user_id").alias("user_b"), F.col("d").alias("db"))
+    sized = pairs.join(da, "user_a").join(db, "user_b")
+    a_probes = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("user_a") < F.col("user_b")))
+    probes = sized.select(
+        "user_a", "user_b",
+        F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
+        F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
+    )
+    listed = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("m"))
+    candidates = probes.join(listed, "probe").where(F.col("m") != F.col("other"))
+    confirm = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("m"))
+    shared = candidates.join(confirm, ["other", "m"], "left_semi")
+    lists = shared.groupBy("user_a", "user_b").agg(
         F.array_sort(F.collect_list("m")).alias("mutual_friends")
     )
     out = pairs.join(lists, ["user_a", "user_b"], "left")
@@ -233,6 +244,7 @@ def connected_components(pairs: DataFrame, max_passes: int = 1000) -> DataFrame:
     lineage so a lost executor costs one pass. It stops when no label changes, so the
     result does not depend on the number of passes.
     """
+    scratch_root(pairs.sparkSession)  # checkpoints need the shared folder
     both = pairs.select(F.col("user_a").alias("u"), F.col("user_b").alias("v")).union(
         pairs.select(F.col("user_b").alias("u"), F.col("user_a").alias("v"))
     )

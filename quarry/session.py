@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,20 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
     Jobs write intermediate and result tables below it, so every executor can read them
-    back after a failure. A machine-local temporary folder would not survive that.
+    back after a failure. A machine-local temporary folder would not survive that, so
+    one is only made for a local-mode session that names no folder.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        # A single-machine session has no shared folder to name; its own disk is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
