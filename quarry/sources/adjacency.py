@@ -51,7 +51,7 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     A line whose user field is not an integer gets a null ``user_id``; callers drop or
     quarantine those before parsing the lists.
     """
-    parts = F.split(spark.read.text(path)["value"], "\t", 2)
+    parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(path).select(
         strict_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("friends")
     )
