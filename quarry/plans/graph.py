@@ -64,12 +64,16 @@ def mutual_friends_job(spark: SparkSession, folder: str, out: str | None = None)
     """
     out = _out(spark, out, "mutual_friends")
     mutual = materialize(graph.mutual_friends(parsed_edges(spark, folder, out)), f"{out}/table")
-    line = F.concat(
+    write_text(mutual, f"{out}/text", mutual_line())
+    return mutual
+
+
+def mutual_line() -> F.Column:
+    """``a,b<TAB>count<TAB>m1, m2, ...`` for a row of mutual friends."""
+    return F.concat(
         F.col("user_a").cast("string"), F.lit(","), F.col("user_b").cast("string"), F.lit("\t"),
         F.col("mutual_count").cast("string"), F.lit("\t"), array_text(F.col("mutual_friends")),
     )
-    write_text(mutual, f"{out}/text", line)
-    return mutual
 
 
 def top_pairs_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:

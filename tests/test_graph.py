@@ -1,6 +1,8 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.operators import graph
 from quarry.sources.adjacency import friend_sets, parse_friend_lists, read_adjacency_text
 from quarry.sources.profiles import parse_profiles, read_profiles_text
@@ -133,3 +135,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = mutual_dict(graph.mutual_friends(parse_friend_lists(base.repartition(1))[0]))
     many = mutual_dict(graph.mutual_friends(parse_friend_lists(base.repartition(7))[0]))
     assert one == many
+
+
+def test_text_lines_and_single_file_report(spark, scratch):
+    from quarry.plans.graph import mutual_line
+    from quarry.sinks.files import write_report, write_text
+
+    edges, _ = parse_friend_lists(lines_df(spark))
+    mutual = graph.mutual_friends(edges)
+    write_text(mutual, f"{scratch}/text", mutual_line())
+    write_text(mutual, f"{scratch}/text", mutual_line())  # replaces the earlier output
+    lines = sorted(r["value"] for r in spark.read.text(f"{scratch}/text").collect())
+    assert "0,1\t2\t2, 3" in lines and "0,4\t0\t" in lines and len(lines) == 9
+    top = graph.top_pairs(mutual, 3)
+    write_report(top.repartition(3), f"{scratch}/report", F.col("user_b").cast("string"), ["rank"])
+    import glob
+
+    parts = glob.glob(f"{scratch}/report/part-*")
+    assert len(parts) == 1
+    assert open(parts[0]).read().split() == ["1", "2", "3"]

@@ -90,3 +90,17 @@ def test_first_delivery_wins(spark):
     df = spark.createDataFrame(rows, "post_id bigint, created_at timestamp, received_at timestamp, text string")
     got = {r["post_id"]: r["text"] for r in first_deliveries(df).collect()}
     assert got == {1: "first", 2: "only"}
+
+
+def test_caller_scorer_replaces_the_lexicon(spark):
+    df = spark.createDataFrame([(1, "abc"), (2, "")], "post_id bigint, clean_text string")
+    got = {r["post_id"]: (r["score"], r["sentiment"])
+           for r in P.label_sentiment(df, scorer=lambda c: F.length(c) - 1).collect()}
+    assert got == {1: (2, "positive"), 2: (-1, "negative")}
+
+
+def test_processing_time_stamp(spark, lexicon):
+    parsed, _ = parse_post_lines(line_df(spark, [(3, "1.5@2.5#Not good.")]))
+    docs = P.to_documents(P.label_sentiment(parsed, lexicon, text_col="text"), ts_col=None, text_col="text")
+    stamp = json.loads(docs.first()["doc"])["timestamp"]
+    assert len(stamp) == 26 and stamp[:2] == "20"
