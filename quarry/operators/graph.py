@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
+from quarry.operators.joins import broadcast_if_small, heavy_keys, hot_keys, split_skewed_join
 from quarry.session import scratch_root
 from quarry.sources.adjacency import parse_friend_lists
 
@@ -56,12 +56,18 @@ def degrees(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"))
 
 
-def oriented_edges(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
-    """Each friend pair once as ``src -> dst``, from the lower to the higher (degree, id)."""
-    deg = degrees(pairs) if deg is None else deg
+def oriented_edges(pairs: DataFrame, deg: DataFrame | None = None, hubs: list | None = None) -> DataFrame:
+    """Each friend pair once as ``src -> dst``, from the lower to the higher (degree, id).
+
+    ``hubs`` are members with enough pairs to overload a task; their rows join the
+    degree table by broadcast (see ``split_skewed_join``). Found from ``deg`` if not given.
+    """
+    deg = degrees(pairs).persist() if deg is None else deg
+    hubs = heavy_keys(deg, "user_id", "degree") if hubs is None else hubs
     da = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     db = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
-    with_deg = pairs.join(da, "user_a").join(db, "user_b")
+    joined = split_skewed_join(pairs, da, "user_a", hot=hubs)
+    with_deg = split_skewed_join(joined, db, "user_b", hot=hubs)
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b"))
     )
@@ -78,11 +84,15 @@ def triangles(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
     meets the in-edges of ``y`` with its few out-edges; adaptive execution splits a hub's
     many in-edges across tasks.
     """
-    o = oriented_edges(pairs, deg)
+    deg = degrees(pairs).persist() if deg is None else deg
+    hubs = heavy_keys(deg, "user_id", "degree")
+    o = oriented_edges(pairs, deg, hubs).persist()
     first = o.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     second = o.select(F.col("src").alias("y"), F.col("dst").alias("z"))
     closing = o.select(F.col("src").alias("x"), F.col("dst").alias("z"))
-    wedges = first.join(second, "y")
+    # A hub has many in-edges but few out-edges: its out-edges are broadcast to the
+    # tasks holding its in-edges.
+    wedges = split_skewed_join(first, second, "y", hot=hubs)
     return wedges.join(closing, ["x", "z"]).select("x", "y", "z")
 
 
@@ -99,10 +109,13 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     listing size, O(m^1.5) for m listings, however large the hubs are.
     """
     pairs = mutual_pairs(edges).persist()
-    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d"))
+    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).persist()
     da = sizes.select(F.col("user_id").alias("user_a"), F.col("d").alias("da"))
     db = sizes.select(F.col("user_id").alias("user_b"), F.col("d").alias("db"))
-    sized = pairs.join(da, "user_a").join(db, "user_b")
+    # Rows per member in each join below are bounded by the member's listing size.
+    hubs = heavy_keys(sizes, "user_id", "d")
+    joined = split_skewed_join(pairs, da, "user_a", hot=hubs)
+    sized = split_skewed_join(joined, db, "user_b", hot=hubs)
     a_probes = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("user_a") < F.col("user_b")))
     probes = sized.select(
         "user_a", "user_b",
@@ -110,7 +123,8 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
         F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
     )
     listed = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("m"))
-    candidates = probes.join(listed, "probe").where(F.col("m") != F.col("other"))
+    # A hub's long listing is the hot side here: its few probing pairs are broadcast.
+    candidates = split_skewed_join(listed, probes, "probe", hot=hubs).where(F.col("m") != F.col("other"))
     confirm = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("m"))
     shared = candidates.join(confirm, ["other", "m"], "left_semi")
     lists = shared.groupBy("user_a", "user_b").agg(
@@ -251,14 +265,18 @@ def connected_components(pairs: DataFrame, max_passes: int = 1000) -> DataFrame:
     both = both.checkpoint()
     labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
     labels = labels.checkpoint()
+    hubs = hot_keys(both, "v")
     for _ in range(max_passes):
-        nbr = both.join(labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v")
+        nbr = split_skewed_join(
+            both, labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v", hot=hubs
+        )
         low = nbr.groupBy("u").agg(F.min("nl").alias("nl"))
         step = labels.join(low, "u", "left").select(
             "u", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        )
+        ).checkpoint()
         hop = labels.select(F.col("u").alias("label"), F.col("label").alias("hop"))
-        jumped = step.join(hop, "label", "left").select(
+        # Most members of a large component share its label: that label is a hot key.
+        jumped = split_skewed_join(step, hop, "label", "left").select(
             "u", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
         ).checkpoint()
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
@@ -268,6 +286,6 @@ def connected_components(pairs: DataFrame, max_passes: int = 1000) -> DataFrame:
     else:
         raise RuntimeError("component labels did not settle")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
+    return split_skewed_join(labels, sizes, "label").select(
         F.col("u").alias("user_id"), F.col("label").alias("component_id"), "component_size"
     )

@@ -28,7 +28,7 @@ def parse_friend_lists(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     unsigned 64-bit integer. The de-duplication shuffles on both columns, so a member
     with millions of listings is spread over many tasks.
     """
-    tokens = friend_tokens(lines)
+    tokens = friend_tokens(lines).persist()
     bad = tokens.where(F.col("friend_id").isNull()).select("user_id", "token")
     edges = (
         tokens.where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")))
