@@ -23,20 +23,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 # to adaptive execution.
 MAX_HOT_KEYS = 10_000
 
+# Fewest rows a key needs to count as hot; a key with fewer rows never overloads a task.
+MIN_HOT_ROWS = 1_000
+
 
 def heavy_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int | None = None,
                max_keys: int = MAX_HOT_KEYS) -> list | None:
     """Keys whose count in ``counts`` (one row per key) reaches ``hot_rows``.
 
     By default a key is hot when it alone holds a quarter of an average shuffle
-    partition's share of all counted rows (and at least 1,000 rows), so there are at
+    partition's share of all counted rows (and at least ``MIN_HOT_ROWS``), so there are at
     most four times as many hot keys as shuffle partitions. Returns the keys as a list
     (a small, bounded result), or ``None`` when there are more than ``max_keys``.
     """
     if hot_rows is None:
         parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         total = counts.agg(F.sum(count_col)).first()[0] or 0
-        hot_rows = max(1_000, total // (4 * max(parts, 1)))
+        hot_rows = max(MIN_HOT_ROWS, total // (4 * max(parts, 1)))
     rows = counts.where(F.col(count_col) >= hot_rows).select(key).limit(max_keys + 1).collect()
     if len(rows) > max_keys:
         return None
