@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.stats import exact_median
 
 
@@ -26,8 +27,18 @@ def tagged_ratings(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> Da
 
 
 def catalogue_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Ratings of movies that are in the catalogue (a semi-join; columns of ``ratings``)."""
-    return ratings.join(movies.select("movie_id"), "movie_id", "left_semi")
+    """Ratings of movies that are in the catalogue (a semi-join; columns of ``ratings``).
+
+    The catalogue's ids are broadcast when their count allows, so ratings are filtered
+    where they are read and the hot movie's rows never meet in one task.
+    """
+    ids = broadcast_if_small(movies.select("movie_id").distinct())
+    return ratings.join(ids, "movie_id", "left_semi")
+
+
+def _movie_averages(ratings: DataFrame) -> DataFrame:
+    # Aggregate first: partial sums per task, then one small row per movie to join.
+    return ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
 
 
 def average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -36,8 +47,7 @@ def average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Every row counts, repeats and re-ratings included; null ratings are skipped, so a
     movie whose ratings are all null has a null average.
     """
-    agg = ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
-    return agg.join(movies.select("movie_id"), "movie_id", "left_semi")
+    return _movie_averages(ratings).join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def lowest_rated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -62,10 +72,7 @@ def ratings_for_tag(movies: DataFrame, ratings: DataFrame, tags: DataFrame, tag:
     count once each, from every rater, however many matching tag rows the movie has.
     """
     chosen = _tagged_movies(movies, tags, tag)
-    avgs = ratings.join(chosen.select("movie_id"), "movie_id", "left_semi").groupBy("movie_id").agg(
-        F.avg("rating").alias("avg_rating")
-    )
-    return avgs.join(chosen, "movie_id").select(
+    return _movie_averages(ratings).join(chosen, "movie_id").select(
         "movie_id", "title", F.lit(tag).alias("tag"), "avg_rating"
     )
 
@@ -75,10 +82,7 @@ def ratings_for_tag_and_genre(movies: DataFrame, ratings: DataFrame, tags: DataF
     """As ``ratings_for_tag``, for movies whose ``genres`` text contains ``genre`` (case-sensitive)."""
     in_genre = movies.where(F.col("genres").contains(genre))
     chosen = _tagged_movies(in_genre, tags, tag)
-    avgs = ratings.join(chosen.select("movie_id"), "movie_id", "left_semi").groupBy("movie_id").agg(
-        F.avg("rating").alias("avg_rating")
-    )
-    return avgs.join(chosen, "movie_id").select(
+    return _movie_averages(ratings).join(chosen, "movie_id").select(
         "movie_id", "title", F.lit(tag).alias("tag"), "genres", "avg_rating"
     )
 
@@ -91,7 +95,9 @@ def rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     is exact for ratings given to at most six decimals (half-steps are) and needs no
     sort of any movie's ratings, so the hot movie is as cheap as the rest.
     """
-    r = catalogue_ratings(movies, ratings).where(F.col("rating").isNotNull())
+    # Summaries are computed per movie first and joined to the catalogue afterwards, so
+    # no join ever gathers the hot movie's rows.
+    r = ratings.where(F.col("rating").isNotNull())
     basic = r.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("mean_rating"),
@@ -104,7 +110,7 @@ def rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     med = exact_median(keyed, "k", "movie_id").select(
         "movie_id", (F.col("median") / scale).alias("median_rating")
     )
-    return basic.join(med, "movie_id").select(
+    return basic.join(med, "movie_id").join(movies.select("movie_id"), "movie_id", "left_semi").select(
         "movie_id", "n", "mean_rating", "var_rating", "min_rating", "max_rating", "median_rating"
     )
 
@@ -142,7 +148,7 @@ def rating_checks(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> tup
     ``check_name`` column (a row failing two checks appears twice).
     """
     ids = movies.select("movie_id")
-    known = ids.distinct().withColumn("_known", F.lit(True))
+    known = broadcast_if_small(ids.distinct().withColumn("_known", F.lit(True)))
     movie_repeats = (
         movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
         .agg(F.coalesce(F.sum("c"), F.lit(0)).alias("failing_rows"))

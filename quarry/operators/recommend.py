@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import hot_keys, split_skewed_join
 from quarry.operators.ratings import catalogue_ratings
 
 SPLIT_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -22,29 +23,39 @@ def _clip(c: F.Column) -> F.Column:
     return F.least(F.greatest(c, F.lit(0.5)), F.lit(5.0))
 
 
+def _attach(df: DataFrame, table: DataFrame, key: str, hot: list | None) -> DataFrame:
+    """Left-join a per-key table, with hot keys (the busiest movies and raters) broadcast."""
+    return split_skewed_join(df, table, key, "left", hot=hot or [])
+
+
 def fit_offsets(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 5.0,
-                passes: int = 2) -> tuple[float, DataFrame, DataFrame]:
-    """Global mean and shrunk movie and rater offsets: ``(mu, movie_bias, user_bias)``."""
+                passes: int = 2) -> tuple[float, DataFrame, DataFrame, dict]:
+    """Global mean and shrunk movie and rater offsets.
+
+    Returns ``(mu, movie_bias, user_bias, hot)`` where ``hot`` maps ``movie_id`` and
+    ``user_id`` to their hot keys, found once and reused by every join of the fit.
+    """
+    hot = {"movie_id": hot_keys(train, "movie_id"), "user_id": hot_keys(train, "user_id")}
     mu = train.agg(F.avg("rating")).first()[0]
     user_bias = train.select("user_id").distinct().withColumn("bu", F.lit(0.0))
     movie_bias = None
     for _ in range(passes):
-        r = train.join(user_bias, "user_id", "left")
+        r = _attach(train, user_bias, "user_id", hot["user_id"])
         movie_bias = r.groupBy("movie_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("bu", F.lit(0.0))) / (F.count(F.lit(1)) + reg_movie)).alias("bi")
         ).persist()
-        r = train.join(movie_bias, "movie_id", "left")
+        r = _attach(train, movie_bias, "movie_id", hot["movie_id"])
         user_bias = r.groupBy("user_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("bi", F.lit(0.0))) / (F.count(F.lit(1)) + reg_user)).alias("bu")
         ).persist()
-    return mu, movie_bias, user_bias
+    return mu, movie_bias, user_bias, hot
 
 
-def _with_offsets(df: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataFrame) -> DataFrame:
-    return (
-        df.join(movie_bias, "movie_id", "left")
-        .join(user_bias, "user_id", "left")
-        .withColumn("base", F.lit(mu) + F.coalesce("bi", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0)))
+def _with_offsets(df: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataFrame,
+                  hot: dict) -> DataFrame:
+    with_movie = _attach(df, movie_bias, "movie_id", hot["movie_id"])
+    return _attach(with_movie, user_bias, "user_id", hot["user_id"]).withColumn(
+        "base", F.lit(mu) + F.coalesce("bi", F.lit(0.0)) + F.coalesce("bu", F.lit(0.0))
     )
 
 
@@ -71,12 +82,12 @@ def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetim
         .join(train.select("movie_id").distinct(), "movie_id", "left_semi")
         .select("user_id", "movie_id", "rating")
     )
-    mu, movie_bias, user_bias = fit_offsets(train)
-    resid = _with_offsets(train, mu, movie_bias, user_bias).withColumn(
+    mu, movie_bias, user_bias, hot = fit_offsets(train)
+    resid = _with_offsets(train, mu, movie_bias, user_bias, hot).withColumn(
         "residual", F.col("rating") - F.col("base")
     )
     model = _als(rank, reg, iters, seed).fit(resid.select("user_id", "movie_id", "residual"))
-    scored = model.transform(_with_offsets(test, mu, movie_bias, user_bias))
+    scored = model.transform(_with_offsets(test, mu, movie_bias, user_bias, hot))
     extra = F.when(F.isnan("prediction"), F.lit(0.0)).otherwise(F.col("prediction"))
     return scored.select("user_id", "movie_id", "rating", _clip(F.col("base") + extra).alias("predicted"))
 
