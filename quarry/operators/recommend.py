@@ -66,7 +66,7 @@ def _als(rank: int, reg: float, iters: int, seed: int) -> ALS:
 
 
 def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetime = SPLIT_AT,
-                     rank: int = 8, reg: float = 0.3, iters: int = 10, seed: int = 7) -> DataFrame:
+                     rank: int = 8, reg: float = 0.3, iters: int = 5, seed: int = 7) -> DataFrame:
     """Predict ratings on or after ``split_at`` from ratings before it.
 
     Test rows are rated at or after the split, with a rater and a movie that each have a
@@ -93,12 +93,12 @@ def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetim
 
 
 def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank: int = 8,
-                      reg: float = 0.1, iters: int = 10, seed: int = 7) -> DataFrame:
+                      reg: float = 0.1, iters: int = 5, seed: int = 7) -> DataFrame:
     """For each rater, the ``k`` catalogue movies they have not rated that ALS scores highest.
 
     Candidates come from ALS's blocked top-k search. Raters are grouped by the power of
-    two at or above their number of rated movies, and a group with bound ``2^b`` asks
-    for ``k + 2^b`` candidates each, so after removing the rated ones at least ``k``
+    four at or above their number of rated movies, and a group with bound ``4^b`` asks
+    for ``k + 4^b`` candidates each, so after removing the rated ones at least ``k``
     remain whenever the catalogue allows: the exclusion is exact, with no cap on how
     many movies a rater has rated. Output ``user_id, rank, movie_id, score``.
     """
@@ -109,13 +109,13 @@ def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank:
     model = als.fit(train)
     rated = train.select("user_id", "movie_id").distinct().persist()
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    groups = counts.withColumn("b", F.ceil(F.log2(F.col("r"))).cast("int")).persist()
-    # One small row per group: the distinct exponents (at most 64 of them).
+    groups = counts.withColumn("b", F.ceil(F.log(4.0, F.col("r"))).cast("int")).persist()
+    # One small row per group: the distinct exponents (at most 32 of them).
     exponents = sorted(r["b"] for r in groups.select("b").distinct().collect())
     parts = []
     for b in exponents:
         users = groups.where(F.col("b") == b).select("user_id")
-        recs = model.recommendForUserSubset(users, k + 2**b)
+        recs = model.recommendForUserSubset(users, k + 4**b)
         parts.append(recs.select("user_id", F.explode("recommendations").alias("rec")))
     cand = parts[0]
     for p in parts[1:]:
