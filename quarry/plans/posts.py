@@ -69,3 +69,23 @@ def post_lines_job(spark: SparkSession, folder: str, out: str | None = None) ->
     parsed, malformed = parse_post_lines(read_table(spark, folder, "post_lines"))
     malformed.select("seq", "value").write.mode("overwrite").parquet(f"{out}/malformed")
     return materialize(parsed.select("seq", "received_at", "lat", "lon", "text"), f"{out}/parsed")
+
+
+def sentiment_model_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Five-class labels of first sentences from a model trained on lexicon labels.
+
+    The model trains on every first delivery's first sentence with its lexicon label and
+    then labels all of them, so sentences the lexicon scores 0 for lack of known words
+    get the class their other words point to. Output ``post_id, sentiment, confidence``.
+    """
+    from quarry.operators import sentiment_model as M
+
+    out = _out(spark, out, "sentiment_model")
+    lex = lexicon_map(read_table(spark, folder, "lexicon"))
+    labelled = materialize(
+        M.weak_labels(P.clean_text(first_posts(spark, folder)), lex).select("post_id", "sentence", "label"),
+        f"{out}/labelled",
+    )
+    model = M.train(labelled)
+    model.write().overwrite().save(f"{out}/model")
+    return M.apply_model(model, labelled).select("post_id", "sentiment", "confidence")

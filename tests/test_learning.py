@@ -43,3 +43,24 @@ def test_recommendations_skip_rated_movies(spark, data_dir):
         F.col("c") < F.least(F.lit(10), F.lit(n_movies) - F.col("count"))
     )
     assert short.count() == 0
+
+
+def test_sentiment_model_generalises_to_later_posts(spark, data_dir):
+    import datetime as dt
+
+    from quarry.functions.sentiment import lexicon_map
+    from quarry.operators import posts as P
+    from quarry.operators import sentiment_model as M
+    from quarry.plans.posts import first_posts
+
+    folder = f"{data_dir}/sf0.01"
+    lex = lexicon_map(read_table(spark, folder, "lexicon"))
+    labelled = M.weak_labels(P.clean_text(first_posts(spark, folder)), lex).persist()
+    older, newer = M.split_by_time(labelled, "created_at", dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
+    model = M.train(older)
+    pred = M.apply_model(model, newer)
+    acc = pred.agg(F.avg((F.col("sentiment") == F.col("lex_sentiment")).cast("double"))).first()[0]
+    majority = newer.groupBy("lex_sentiment").count().agg(F.max("count")).first()[0] / newer.count()
+    assert acc > majority + 0.1
+    row = pred.agg(F.min("confidence"), F.max("confidence")).first()
+    assert 0.2 <= row[0] <= row[1] <= 1.0
