@@ -20,16 +20,22 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else new_output_dir(spark, name)
 
 
-def parsed_values(spark: SparkSession, folder: str, out: str | None = None,
-                  lines: DataFrame | None = None) -> DataFrame:
-    """Parse number lines into a stored ``line_id, source, x`` table; quarantine the rest."""
+def parse_and_store(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Parse ``line_id, source, value_text`` rows into a stored ``line_id, source, x`` table.
+
+    Malformed lines go to a quarantine table beside it; none fails the job.
+    """
     out = _out(spark, out, "numbers")
-    lines = read_table(spark, folder, "number_lines") if lines is None else lines
     values, malformed = parse_number_lines(lines)
     malformed.write.mode("overwrite").parquet(f"{out}/malformed")
     return materialize(values, f"{out}/values")
 
 
+def parsed_values(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Parse the stored ``number_lines`` table (see ``parse_and_store``)."""
+    return parse_and_store(spark, read_table(spark, folder, "number_lines"), out)
+
+
 def mean_variance_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Mean and population variance of all values, also written as ``mean=M, variance=V``."""
     out = _out(spark, out, "mean_variance")
@@ -65,19 +71,25 @@ def moments_job(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return materialize(stats.moments(parsed_values(spark, folder, out), "x", "source"), f"{out}/summary")
 
 
-def moments_merge_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store a first load's summary, then upsert a second load's summary into it.
+def store_moments(spark: SparkSession, lines: DataFrame, store: str,
+                  out: str | None = None) -> DataFrame:
+    """Summarise one load of number lines per source and store it at ``store``."""
+    values = parse_and_store(spark, lines, _out(spark, out, "moments_load"))
+    return materialize(stats.moments(values, "x", "source"), store)
 
-    The two loads stand in for successive deliveries of the same file set: even and odd
-    line ids. The stored table after the merge equals the summary of both loads.
+
+def merge_moments_load(spark: SparkSession, lines: DataFrame, stored: str, store: str,
+                       out: str | None = None) -> DataFrame:
+    """Upsert the per-source summary of a new load into the summary stored at ``stored``.
+
+    Sources in both add their counts and sums; sources in one keep theirs. The merged
+    table is written as the store's next version at ``store`` and equals the summary of
+    all loads together.
     """
-    out = _out(spark, out, "moments_merge")
-    values = parsed_values(spark, folder, out)
-    first = values.where(F.col("line_id") % 2 == 0)
-    second = values.where(F.col("line_id") % 2 != 0)
-    stored = materialize(stats.moments(first, "x", "source"), f"{out}/store_v1")
-    update = stats.moments(second, "x", "source")
-    return materialize(stats.merge_moments(stored, update, "source"), f"{out}/store_v2")
+    values = parse_and_store(spark, lines, _out(spark, out, "moments_load"))
+    update = stats.moments(values, "x", "source")
+    previous = spark.read.parquet(stored)
+    return materialize(stats.merge_moments(previous, update, "source"), store)
 
 
 def mean_variance_by_source_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
