@@ -1,4 +1,4 @@
-"""Reference SQL, one file per query, stating each result over the stored tables.
+"""SQL statements, one file per query, stating each result over the stored tables.
 
 Each statement runs in DuckDB with every table registered as a view under its own name.
 They are written in a different form from the Spark jobs (plain edge joins for mutual
