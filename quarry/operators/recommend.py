@@ -92,22 +92,29 @@ def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetim
     return scored.select("user_id", "movie_id", "rating", _clip(F.col("base") + extra).alias("predicted"))
 
 
-def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank: int = 8,
-                      reg: float = 0.1, iters: int = 5, seed: int = 7) -> DataFrame:
-    """For each rater, the ``k`` catalogue movies they have not rated that ALS scores highest.
+def fit_recommender(movies: DataFrame, ratings: DataFrame, rank: int = 8, reg: float = 0.1,
+                    iters: int = 5, seed: int = 7):
+    """ALS fitted on every non-null catalogue rating; returns ``(model, rated)``.
 
-    Candidates come from ALS's blocked top-k search. Raters are grouped by the power of
-    four at or above their number of rated movies, and a group with bound ``4^b`` asks
-    for ``k + 4^b`` candidates each, so after removing the rated ones at least ``k``
-    remain whenever the catalogue allows: the exclusion is exact, with no cap on how
-    many movies a rater has rated. Output ``user_id, rank, movie_id, score``.
+    ``rated`` holds the distinct ``user_id, movie_id`` pairs each rater has rated.
     """
     usable = catalogue_ratings(movies, ratings).where(F.col("rating").isNotNull())
     train = usable.select("user_id", "movie_id", "rating").persist()
     als = ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop")
-    model = als.fit(train)
-    rated = train.select("user_id", "movie_id").distinct().persist()
+    return als.fit(train), train.select("user_id", "movie_id").distinct().persist()
+
+
+def recommend_with(model, rated: DataFrame, k: int = 10) -> DataFrame:
+    """For each rater, the ``k`` movies they have not rated that ``model`` scores highest.
+
+    Candidates come from ALS's blocked top-k search. Raters are grouped by the power of
+    four at or above their number of rated movies, and a group with bound ``4^b`` asks
+    for ``k + 4^b`` candidates each, so after removing the rated ones at least ``k``
+    remain whenever the catalogue allows: the exclusion is exact, with no cap on how
+    many movies a rater has rated. Ties break by ``movie_id``. Output ``user_id, rank,
+    movie_id, score``.
+    """
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
     groups = counts.withColumn("b", F.ceil(F.log(4.0, F.col("r"))).cast("int")).persist()
     # One small row per group: the distinct exponents (at most 32 of them).
@@ -126,3 +133,11 @@ def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank:
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
     top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select("user_id", F.col("rank").cast("int"), "movie_id", "score")
+
+
+def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank: int = 8,
+                      reg: float = 0.1, iters: int = 5, seed: int = 7) -> DataFrame:
+    """For each rater, the ``k`` catalogue movies they have not rated that ALS scores highest
+    (see ``recommend_with``)."""
+    model, rated = fit_recommender(movies, ratings, rank, reg, iters, seed)
+    return recommend_with(model, rated, k)

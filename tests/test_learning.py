@@ -64,3 +64,30 @@ def test_sentiment_model_generalises_to_later_posts(spark, data_dir):
     assert acc > majority + 0.1
     row = pred.agg(F.min("confidence"), F.max("confidence")).first()
     assert 0.2 <= row[0] <= row[1] <= 1.0
+
+
+def test_recommendations_equal_brute_force_over_the_factors(spark, data_dir):
+    import numpy as np
+
+    from quarry.operators.recommend import fit_recommender, recommend_with
+
+    folder = f"{data_dir}/sf0.001"
+    movies, ratings = read_table(spark, folder, "movies"), read_table(spark, folder, "ratings")
+    model, rated = fit_recommender(movies, ratings)
+    got = {}
+    for r in recommend_with(model, rated, 5).collect():
+        got.setdefault(r["user_id"], []).append((r["rank"], r["movie_id"]))
+    users = {r["id"]: np.array(r["features"], dtype=np.float32) for r in model.userFactors.collect()}
+    items = {r["id"]: np.array(r["features"], dtype=np.float32) for r in model.itemFactors.collect()}
+    seen = {}
+    for r in rated.collect():
+        seen.setdefault(r["user_id"], set()).add(r["movie_id"])
+    for u, uf in users.items():
+        scores = sorted(((-float(np.dot(uf, vf)), m) for m, vf in items.items() if m not in seen.get(u, set())))
+        want = [m for _, m in scores[:5]]
+        have = [m for _, m in sorted(got.get(u, []))]
+        # Float32 scores may tie or swap at the last digit; compare score sets then.
+        if have != want:
+            got_scores = sorted(round(float(np.dot(uf, items[m])), 4) for m in have)
+            want_scores = sorted(round(-s, 4) for s, _ in scores[:5])
+            assert got_scores == want_scores, u

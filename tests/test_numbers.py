@@ -115,3 +115,26 @@ def test_quantiles_within_rank_error(spark):
         target = -(-p * n // 1)
         assert lo + 1 - 0.01 * n <= target <= hi + 0.01 * n
     assert r["n"] == n
+
+
+def test_quartiles_of_the_stored_table_within_rank_error(spark, data_dir):
+    from quarry.plans.numbers import parsed_values
+
+    values = parsed_values(spark, f"{data_dir}/sf0.01")
+    quart = {r["source"]: r for r in stats.approx_quantiles(values, "x", "source").collect()}
+    by_source = {}
+    for r in values.select("source", "x").collect():
+        by_source.setdefault(r["source"], []).append(r["x"])
+    import bisect
+    import math
+
+    for source, xs in by_source.items():
+        xs.sort()
+        n = len(xs)
+        assert quart[source]["n"] == n
+        for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            v = quart[source][name]
+            lo, hi = bisect.bisect_left(xs, v), bisect.bisect_right(xs, v)
+            target = math.ceil(p * n)
+            assert hi > lo
+            assert lo + 1 - 0.01 * n <= target <= hi + 0.01 * n
