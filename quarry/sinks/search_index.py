@@ -57,3 +57,27 @@ def read_index(spark, target: str) -> DataFrame:
     """
     rows = spark.read.parquet(f"{target}/docs")
     return rows.groupBy("_id").agg(F.max_by("doc", "batch").alias("doc"))
+
+
+def write_index(docs: DataFrame, target: str, index: str, doc: str = "doc", id_col: str | None = None,
+                connector: dict | None = None, batch_id: int = 0) -> None:
+    """Index a batch DataFrame of documents.
+
+    Always writes bulk files under ``target`` (see ``write_bulk_batch``). When
+    ``connector`` holds options for the public search-cluster connector (for example
+    ``{"es.nodes": "host:9200"}``), the documents also go straight to the cluster through
+    ``format("es")``, with the document id mapped from ``id_col`` so a retry overwrites
+    instead of duplicating. The connector must be on the classpath for that path.
+    """
+    write_bulk_batch(docs, target, batch_id, index, doc, id_col)
+    if connector:
+        # With JSON input the connector takes one JSON string per row; the id travels inside it.
+        keyed = docs.select(
+            F.col(doc) if id_col is None else F.expr(
+                f"concat('{{\"{id_col}\":', cast({id_col} as string), ',', substring({doc}, 2))"
+            )
+        )
+        writer = keyed.write.format("es").options(**connector).option("es.input.json", "true")
+        if id_col:
+            writer = writer.option("es.mapping.id", id_col).option("es.mapping.exclude", id_col)
+        writer.mode("append").save(index)
