@@ -57,6 +57,16 @@ def friend_pairs_job(spark: SparkSession, folder: str, out: str | None = None) -
     return graph.friend_pairs(parsed_edges(spark, folder, out))
 
 
+def mutual_friends_from_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Mutual friends of every friend pair from ``user_id, friends`` lines of any source,
+    such as ``sources.adjacency.read_adjacency_text``; lines without a user id are dropped."""
+    out = _out(spark, out, "mutual_friends")
+    edges, bad = parse_friend_lists(lines.where(F.col("user_id").isNotNull()))
+    bad.write.mode("overwrite").parquet(f"{out}/bad_tokens")
+    edges = materialize(edges, f"{out}/edges")
+    return materialize(graph.mutual_friends(edges), f"{out}/table")
+
+
 def mutual_friends_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Mutual friends of every friend pair, stored as a table and as text lines.
 
