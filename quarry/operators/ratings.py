@@ -179,7 +179,7 @@ def rating_checks(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> tup
     bad_t = t.select(
         *tags.columns,
         F.when(F.col("_known").isNull(), "unknown_movie").alias("c1"),
-        F.when(F.trim(F.col("tag")) == "", "blank_tag").alias("c2"),
+        F.when(F.col("tag").rlike(r"^[\s\p{Z}\x1C-\x1F\x85]*$"), "blank_tag").alias("c2"),
     )
     bad_tags = bad_t.select(*tags.columns, F.explode(F.array_compact(F.array("c1", "c2"))).alias("check_name"))
     bad_tags = bad_tags.unionByName(

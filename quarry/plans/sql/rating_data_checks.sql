@@ -17,4 +17,4 @@ UNION ALL
 SELECT 'tags', 'repeated_row', coalesce(sum(c - 1), 0)
 FROM (SELECT count(*) AS c FROM tags GROUP BY user_id, movie_id, tag, tagged_at)
 UNION ALL
-SELECT 'tags', 'blank_tag', count(*) FROM tags WHERE trim(tag) = ''
+SELECT 'tags', 'blank_tag', count(*) FROM tags WHERE regexp_full_match(tag, '[\s\v\p{Z}\x1C-\x1F\x85]*')
