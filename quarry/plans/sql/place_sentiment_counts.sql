@@ -12,7 +12,7 @@ located AS (
     WHERE regexp_matches(f.text, '(^|[^A-Za-z0-9_])#[cC][lL][eE][aA][nN][rR][iI][vV][eE][rR][sS]($|[^A-Za-z0-9_])')
 ),
 sentences AS (
-    SELECT id, regexp_extract(clean_text, '(?s)^[ \t\n\x0B\f\r]*(.*?)(?:[.!?]+(?:[ \t\n\x0B\f\r]|$)|$)', 1) AS sentence FROM located
+    SELECT id, regexp_extract(clean_text, '(?s)^[\s\v\x1C-\x1F\x85\p{Z}]*(.*?)(?:[.!?]+(?:[\s\v\x1C-\x1F\x85\p{Z}]|$)|$)', 1) AS sentence FROM located
 ),
 toks AS (
     SELECT id, regexp_extract_all(lower(sentence), '[a-z'']+') AS t FROM sentences

@@ -18,7 +18,7 @@ parsed AS (
 ),
 lined AS (SELECT seq AS id, text FROM parsed),
 sentences AS (
-    SELECT id, regexp_extract(text, '(?s)^[ \t\n\x0B\f\r]*(.*?)(?:[.!?]+(?:[ \t\n\x0B\f\r]|$)|$)', 1) AS sentence FROM lined
+    SELECT id, regexp_extract(text, '(?s)^[\s\v\x1C-\x1F\x85\p{Z}]*(.*?)(?:[.!?]+(?:[\s\v\x1C-\x1F\x85\p{Z}]|$)|$)', 1) AS sentence FROM lined
 ),
 toks AS (
     SELECT id, regexp_extract_all(lower(sentence), '[a-z'']+') AS t FROM sentences

@@ -4,7 +4,7 @@ WITH first AS (
 ),
 cleaned AS (SELECT post_id AS id, regexp_replace(text, '[^\x09-\x0D\x20-\x7E]', '', 'g') AS clean_text FROM first),
 sentences AS (
-    SELECT id, regexp_extract(clean_text, '(?s)^[ \t\n\x0B\f\r]*(.*?)(?:[.!?]+(?:[ \t\n\x0B\f\r]|$)|$)', 1) AS sentence FROM cleaned
+    SELECT id, regexp_extract(clean_text, '(?s)^[\s\v\x1C-\x1F\x85\p{Z}]*(.*?)(?:[.!?]+(?:[\s\v\x1C-\x1F\x85\p{Z}]|$)|$)', 1) AS sentence FROM cleaned
 ),
 toks AS (
     SELECT id, regexp_extract_all(lower(sentence), '[a-z'']+') AS t FROM sentences
