@@ -138,16 +138,25 @@ def min_max(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) -> Data
     return df.groupBy(*keys).agg(F.min(col).alias("min_value"), F.max(col).alias("max_value"))
 
 
-# Each refinement pass fixes 16 more bits of the value, from the top: four passes pin a
-# 64-bit integer exactly.
+# Each refinement pass fixes 16 more bits of the value, from the top: at most four passes
+# pin a 64-bit integer exactly.
 _RADIX_SHIFTS = (48, 32, 16, 0)
 
 
+def _radix_shifts(lo: int | None, hi: int | None) -> tuple[int, ...]:
+    if lo is None:
+        return (0,)
+    for i, shift in enumerate(reversed(_RADIX_SHIFTS)):
+        if (hi >> shift) - (lo >> shift) < (1 << 16):
+            return _RADIX_SHIFTS[len(_RADIX_SHIFTS) - 1 - i:]
+    return _RADIX_SHIFTS
+
+
 def exact_median(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) -> DataFrame:
     """Exact median of a 64-bit integer column per group, without sorting any group.
 
-    Four passes each count rows per 16-bit digit of the value (high digits first) among
-    rows whose higher digits match the digits chosen so far, and keep the digit whose
+    Up to four passes each count rows per 16-bit digit of the value (high digits first)
+    among rows whose higher digits match the digits chosen so far, and keep the digit whose
     cumulative count reaches each middle rank, ``(n+1) div 2`` and ``(n+2) div 2``. Each
     pass is a partial aggregation whose output has at most 65,536 rows per group and
     target, so a group holding a third of all rows is as cheap as any other; the chosen
@@ -162,7 +171,13 @@ def exact_median(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) ->
         keys = ["_g"]
         df = df.withColumn("_g", F.lit(0))
     vals = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).cast("bigint").alias("_v"))
-    counts = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist()
+    counts = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    ).persist()
+    # The first pass starts at the lowest 16-bit step whose top digits span fewer than
+    # 2^16 values over all groups; each later pass fixes 16 more bits down to the value.
+    lo, hi = counts.agg(F.min("_lo"), F.max("_hi")).first()
+    shifts = _radix_shifts(lo, hi)
     middle = F.array(
         F.struct(F.lit(0).alias("which"), F.expr("(n + 1) div 2").alias("rank")),
         F.struct(F.lit(1).alias("which"), F.expr("(n + 2) div 2").alias("rank")),
@@ -172,7 +187,7 @@ def exact_median(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) ->
         F.lit(0).cast("bigint").alias("below"),
     )
     prev_shift = None
-    for shift in _RADIX_SHIFTS:
+    for shift in shifts:
         targets = broadcast_if_small(state.select(*keys, "which", "rank", "below", "prefix").persist())
         if prev_shift is None:
             rows = vals.join(targets.drop("prefix"), keys)
