@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small, heavy_keys, hot_keys, split_skewed_join
-from quarry.session import scratch_root
+from quarry.session import keep, scratch_root
 from quarry.sources.adjacency import parse_friend_lists
 
 
@@ -62,7 +62,7 @@ def oriented_edges(pairs: DataFrame, deg: DataFrame | None = None, hubs: list |
     ``hubs`` are members with enough pairs to overload a task; their rows join the
     degree table by broadcast (see ``split_skewed_join``). Found from ``deg`` if not given.
     """
-    deg = degrees(pairs).persist() if deg is None else deg
+    deg = keep(degrees(pairs)) if deg is None else deg
     hubs = heavy_keys(deg, "user_id", "degree") if hubs is None else hubs
     da = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     db = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
@@ -84,9 +84,9 @@ def triangles(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
     meets the in-edges of ``y`` with its few out-edges; adaptive execution splits a hub's
     many in-edges across tasks.
     """
-    deg = degrees(pairs).persist() if deg is None else deg
+    deg = keep(degrees(pairs)) if deg is None else deg
     hubs = heavy_keys(deg, "user_id", "degree")
-    o = oriented_edges(pairs, deg, hubs).persist()
+    o = keep(oriented_edges(pairs, deg, hubs))
     first = o.select(F.col("src").alias("x"), F.col("dst").alias("y"))
     second = o.select(F.col("src").alias("y"), F.col("dst").alias("z"))
     closing = o.select(F.col("src").alias("x"), F.col("dst").alias("z"))
@@ -108,8 +108,8 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     Probing from the shorter side bounds the rows by the sum over pairs of the smaller
     listing size, O(m^1.5) for m listings, however large the hubs are.
     """
-    pairs = mutual_pairs(edges).persist()
-    sizes = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")).persist()
+    pairs = keep(mutual_pairs(edges))
+    sizes = keep(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("d")))
     da = sizes.select(F.col("user_id").alias("user_a"), F.col("d").alias("da"))
     db = sizes.select(F.col("user_id").alias("user_b"), F.col("d").alias("db"))
     # Rows per member in each join below are bounded by the member's listing size.
@@ -233,8 +233,8 @@ def triangle_stats(edges: DataFrame) -> DataFrame:
 
     ``clustering`` is ``2 * triangles / (degree * (degree - 1))``, null below degree 2.
     """
-    pairs = mutual_pairs(edges).persist()
-    deg = degrees(pairs).persist()
+    pairs = keep(mutual_pairs(edges))
+    deg = keep(degrees(pairs))
     tri = triangles(pairs, deg)
     per = tri.select(F.explode(F.array("x", "y", "z")).alias("user_id")).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("triangles")

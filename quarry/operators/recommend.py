@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.joins import hot_keys, split_skewed_join
 from quarry.operators.ratings import catalogue_ratings
+from quarry.session import keep
 
 SPLIT_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -43,11 +44,13 @@ def fit_offsets(train: DataFrame, reg_movie: float = 5.0, reg_user: float = 5.0,
         r = _attach(train, user_bias, "user_id", hot["user_id"])
         movie_bias = r.groupBy("movie_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("bu", F.lit(0.0))) / (F.count(F.lit(1)) + reg_movie)).alias("bi")
-        ).persist()
+        )
+        movie_bias = keep(movie_bias)
         r = _attach(train, movie_bias, "movie_id", hot["movie_id"])
         user_bias = r.groupBy("user_id").agg(
             (F.sum(F.col("rating") - mu - F.coalesce("bi", F.lit(0.0))) / (F.count(F.lit(1)) + reg_user)).alias("bu")
-        ).persist()
+        )
+        user_bias = keep(user_bias)
     return mu, movie_bias, user_bias, hot
 
 
@@ -75,7 +78,7 @@ def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetim
     """
     usable = catalogue_ratings(movies, ratings).where(F.col("rating").isNotNull())
     ts = F.lit(split_at).cast("timestamp")
-    train = usable.where(F.col("rated_at") < ts).select("user_id", "movie_id", "rating").persist()
+    train = keep(usable.where(F.col("rated_at") < ts).select("user_id", "movie_id", "rating"))
     test = (
         usable.where(F.col("rated_at") >= ts)
         .join(train.select("user_id").distinct(), "user_id", "left_semi")
@@ -99,10 +102,10 @@ def fit_recommender(movies: DataFrame, ratings: DataFrame, rank: int = 8, reg: f
     ``rated`` holds the distinct ``user_id, movie_id`` pairs each rater has rated.
     """
     usable = catalogue_ratings(movies, ratings).where(F.col("rating").isNotNull())
-    train = usable.select("user_id", "movie_id", "rating").persist()
+    train = keep(usable.select("user_id", "movie_id", "rating"))
     als = ALS(rank=rank, regParam=reg, maxIter=iters, seed=seed, userCol="user_id",
               itemCol="movie_id", ratingCol="rating", coldStartStrategy="drop")
-    return als.fit(train), train.select("user_id", "movie_id").distinct().persist()
+    return als.fit(train), keep(train.select("user_id", "movie_id").distinct())
 
 
 def recommend_with(model, rated: DataFrame, k: int = 10) -> DataFrame:
@@ -116,7 +119,7 @@ def recommend_with(model, rated: DataFrame, k: int = 10) -> DataFrame:
     movie_id, score``.
     """
     counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    groups = counts.withColumn("b", F.ceil(F.log(4.0, F.col("r"))).cast("int")).persist()
+    groups = keep(counts.withColumn("b", F.ceil(F.log(4.0, F.col("r"))).cast("int")))
     # One small row per group: the distinct exponents (at most 32 of them).
     exponents = sorted(r["b"] for r in groups.select("b").distinct().collect())
     parts = []

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
+from quarry.session import keep
 
 WIDE = "decimal(38,0)"
 
@@ -171,9 +172,9 @@ def exact_median(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) ->
         keys = ["_g"]
         df = df.withColumn("_g", F.lit(0))
     vals = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).cast("bigint").alias("_v"))
-    counts = vals.groupBy(*keys).agg(
+    counts = keep(vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    ).persist()
+    ))
     # The first pass starts at the lowest 16-bit step whose top digits span fewer than
     # 2^16 values over all groups; each later pass fixes 16 more bits down to the value.
     lo, hi = counts.agg(F.min("_lo"), F.max("_hi")).first()
@@ -188,7 +189,7 @@ def exact_median(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) ->
     )
     prev_shift = None
     for shift in shifts:
-        targets = broadcast_if_small(state.select(*keys, "which", "rank", "below", "prefix").persist())
+        targets = broadcast_if_small(keep(state.select(*keys, "which", "rank", "below", "prefix")))
         if prev_shift is None:
             rows = vals.join(targets.drop("prefix"), keys)
         else:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import array_text
 from quarry.operators import graph
-from quarry.session import materialize, new_output_dir, read_table
+from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_report, write_text
 from quarry.sources.adjacency import friend_sets, parse_friend_lists
 from quarry.sources.profiles import parse_profiles
@@ -36,6 +36,7 @@ def parsed_edges(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return materialize(edges, f"{out}/edges")
 
 
+@releases_caches
 def friend_lists_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean adjacency: one sorted friend set per member; bad tokens go to quarantine."""
     out = _out(spark, out, "friend_lists")
@@ -43,6 +44,7 @@ def friend_lists_job(spark: SparkSession, folder: str, out: str | None = None) -
     return materialize(friend_sets(edges), f"{out}/adjacency")
 
 
+@releases_caches
 def profiles_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed profiles, one per member; incomplete records go to quarantine."""
     out = _out(spark, out, "profiles")
@@ -51,12 +53,14 @@ def profiles_job(spark: SparkSession, folder: str, out: str | None = None) -> Da
     return materialize(profiles, f"{out}/profiles")
 
 
+@releases_caches
 def friend_pairs_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Undirected pairs with ``listed_by`` and ``lister``."""
     out = _out(spark, out, "friend_pairs")
-    return graph.friend_pairs(parsed_edges(spark, folder, out))
+    return materialize(graph.friend_pairs(parsed_edges(spark, folder, out)), f"{out}/table")
 
 
+@releases_caches
 def mutual_friends_from_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
     """Mutual friends of every friend pair from ``user_id, friends`` lines of any source,
     such as ``sources.adjacency.read_adjacency_text``; lines without a user id are dropped."""
@@ -67,6 +71,7 @@ def mutual_friends_from_lines(spark: SparkSession, lines: DataFrame, out: str |
     return materialize(graph.mutual_friends(edges), f"{out}/table")
 
 
+@releases_caches
 def mutual_friends_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Mutual friends of every friend pair, stored as a table and as text lines.
 
@@ -86,6 +91,7 @@ def mutual_line() -> F.Column:
     )
 
 
+@releases_caches
 def top_pairs_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     """The k pairs with the most mutual friends, also written as text lines in rank order."""
     out = _out(spark, out, "top_pairs")
@@ -100,12 +106,15 @@ def top_pairs_job(spark: SparkSession, folder: str, out: str | None = None, k: i
     return top
 
 
+@releases_caches
 def lookup_job(spark: SparkSession, folder: str,
                pairs: Iterable[tuple[int, int]] = DEFAULT_LOOKUP_PAIRS) -> DataFrame:
     """Mutual friends of the requested pairs only."""
-    return graph.mutual_friends_of(read_table(spark, folder, "friend_lists"), list(pairs))
+    out = new_output_dir(spark, "lookup")
+    return materialize(graph.mutual_friends_of(read_table(spark, folder, "friend_lists"), list(pairs)), out)
 
 
+@releases_caches
 def profile_report_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     """Top k pairs with both members' profiles, written as one ordered text file."""
     out = _out(spark, out, "pairs_report")
@@ -118,16 +127,19 @@ def profile_report_job(spark: SparkSession, folder: str, out: str | None = None,
     return report
 
 
+@releases_caches
 def degrees_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "degrees")
-    return graph.friend_degrees(parsed_edges(spark, folder, out))
+    return materialize(graph.friend_degrees(parsed_edges(spark, folder, out)), f"{out}/table")
 
 
+@releases_caches
 def triangles_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "triangles")
-    return graph.triangle_stats(parsed_edges(spark, folder, out))
+    return materialize(graph.triangle_stats(parsed_edges(spark, folder, out)), f"{out}/table")
 
 
+@releases_caches
 def components_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "components")
     pairs = materialize(graph.mutual_pairs(parsed_edges(spark, folder, out)), f"{out}/pairs")

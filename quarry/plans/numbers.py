@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import stats
-from quarry.session import materialize, new_output_dir, read_table
+from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_text
 from quarry.sources.numbers import parse_number_lines
 
@@ -36,6 +36,7 @@ def parsed_values(spark: SparkSession, folder: str, out: str | None = None) -> D
     return parse_and_store(spark, read_table(spark, folder, "number_lines"), out)
 
 
+@releases_caches
 def mean_variance_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Mean and population variance of all values, also written as ``mean=M, variance=V``."""
     out = _out(spark, out, "mean_variance")
@@ -46,6 +47,7 @@ def mean_variance_report_job(spark: SparkSession, folder: str, out: str | None =
     return result
 
 
+@releases_caches
 def min_max_median_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """True minimum, maximum and exact median, also written as ``min=A, max=B, median=C``."""
     out = _out(spark, out, "min_max_median")
@@ -65,12 +67,14 @@ def min_max_median_report_job(spark: SparkSession, folder: str, out: str | None
     return result
 
 
+@releases_caches
 def moments_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Per-source ``n, total, total_sq``, stored as a mergeable summary table."""
     out = _out(spark, out, "moments")
     return materialize(stats.moments(parsed_values(spark, folder, out), "x", "source"), f"{out}/summary")
 
 
+@releases_caches
 def store_moments(spark: SparkSession, lines: DataFrame, store: str,
                   out: str | None = None) -> DataFrame:
     """Summarise one load of number lines per source and store it at ``store``."""
@@ -78,6 +82,7 @@ def store_moments(spark: SparkSession, lines: DataFrame, store: str,
     return materialize(stats.moments(values, "x", "source"), store)
 
 
+@releases_caches
 def merge_moments_load(spark: SparkSession, lines: DataFrame, stored: str, store: str,
                        out: str | None = None) -> DataFrame:
     """Upsert the per-source summary of a new load into the summary stored at ``stored``.
@@ -92,25 +97,31 @@ def merge_moments_load(spark: SparkSession, lines: DataFrame, stored: str, store
     return materialize(stats.merge_moments(previous, update, "source"), store)
 
 
+@releases_caches
 def mean_variance_by_source_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "mean_variance_by_source")
-    return stats.mean_variance(parsed_values(spark, folder, out), "x", "source")
+    return materialize(stats.mean_variance(parsed_values(spark, folder, out), "x", "source"), f"{out}/table")
 
 
+@releases_caches
 def mean_variance_integer_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "mean_variance_integer")
-    return stats.mean_variance_integer(parsed_values(spark, folder, out), "x")
+    return materialize(stats.mean_variance_integer(parsed_values(spark, folder, out), "x"), f"{out}/table")
 
 
+@releases_caches
 def min_max_median_by_source_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "min_max_median_by_source")
     values = parsed_values(spark, folder, out)
     mm = stats.min_max(values, "x", "source")
     med = stats.exact_median(values, "x", "source")
-    return med.join(mm, "source").select("source", "n", "min_value", "max_value", "median")
+    result = med.join(mm, "source").select("source", "n", "min_value", "max_value", "median")
+    return materialize(result, f"{out}/table")
 
 
+@releases_caches
 def quantiles_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "quantiles")
-    return stats.approx_quantiles(parsed_values(spark, folder, out), "x", "source",
-                                  (0.25, 0.5, 0.75), rel_error=0.001)
+    result = stats.approx_quantiles(parsed_values(spark, folder, out), "x", "source",
+                                    (0.25, 0.5, 0.75), rel_error=0.001)
+    return materialize(result, f"{out}/table")

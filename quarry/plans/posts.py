@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sentiment import lexicon_map
 from quarry.operators import posts as P
-from quarry.session import materialize, new_output_dir, read_table
+from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sources.posts import first_deliveries, parse_post_lines
 
 DEFAULT_TERMS = ("#cleanrivers",)
@@ -71,6 +71,7 @@ def post_lines_job(spark: SparkSession, folder: str, out: str | None = None) ->
     return materialize(parsed.select("seq", "received_at", "lat", "lon", "text"), f"{out}/parsed")
 
 
+@releases_caches
 def sentiment_model_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Five-class labels of first sentences from a model trained on lexicon labels.
 
@@ -88,4 +89,5 @@ def sentiment_model_job(spark: SparkSession, folder: str, out: str | None = None
     )
     model = M.train(labelled)
     model.write().overwrite().save(f"{out}/model")
-    return M.apply_model(model, labelled).select("post_id", "sentiment", "confidence")
+    labels = M.apply_model(model, labelled).select("post_id", "sentiment", "confidence")
+    return materialize(labels, f"{out}/labels")

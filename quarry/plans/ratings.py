@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ratings as R
 from quarry.operators.recommend import predict_held_out, recommend_unrated
-from quarry.session import materialize, new_output_dir, read_table
+from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_csv
 
 DEFAULT_TAG = "action"
@@ -31,22 +31,26 @@ def _report(df: DataFrame, out: str, order_by: list[str] | None = None) -> DataF
     return result
 
 
+@releases_caches
 def movie_average_ratings_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return _report(R.average_ratings(movies, ratings), _out(spark, out, "movie_averages"))
 
 
+@releases_caches
 def lowest_rated_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return _report(R.lowest_rated(movies, ratings, k), _out(spark, out, "lowest_rated"), ["rank"])
 
 
+@releases_caches
 def tag_average_job(spark: SparkSession, folder: str, out: str | None = None,
                     tag: str = DEFAULT_TAG) -> DataFrame:
     movies, ratings, tags = _tables(spark, folder, "movies", "ratings", "tags")
     return _report(R.ratings_for_tag(movies, ratings, tags, tag), _out(spark, out, "tag_averages"))
 
 
+@releases_caches
 def tag_genre_average_job(spark: SparkSession, folder: str, out: str | None = None,
                           tag: str = DEFAULT_TAG, genre: str = DEFAULT_GENRE) -> DataFrame:
     movies, ratings, tags = _tables(spark, folder, "movies", "ratings", "tags")
@@ -54,6 +58,7 @@ def tag_genre_average_job(spark: SparkSession, folder: str, out: str | None = No
                    _out(spark, out, "tag_genre_averages"))
 
 
+@releases_caches
 def rating_checks_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Count failing rows per load check; failing ratings and tags go to quarantine tables."""
     out = _out(spark, out, "rating_checks")
@@ -64,21 +69,25 @@ def rating_checks_job(spark: SparkSession, folder: str, out: str | None = None)
     return materialize(R.check_summary(movie_repeats, bad_ratings, bad_tags), f"{out}/summary")
 
 
+@releases_caches
 def rating_stats_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
-    return R.rating_stats(movies, ratings)
+    return materialize(R.rating_stats(movies, ratings), f"{_out(spark, out, 'rating_stats')}/table")
 
 
+@releases_caches
 def genre_averages_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return R.genre_averages(movies, ratings)
 
 
+@releases_caches
 def rating_prediction_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return materialize(predict_held_out(movies, ratings), f"{_out(spark, out, 'prediction')}/table")
 
 
+@releases_caches
 def recommendations_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return materialize(recommend_unrated(movies, ratings, k), f"{_out(spark, out, 'recommend')}/table")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,3 +49,43 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SCOPES: list[list[DataFrame]] = []
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` for reuse, released when the enclosing ``cache_scope`` ends.
+
+    Outside any scope the DataFrame stays persisted until the caller unpersists it.
+    """
+    df = df.persist()
+    if _SCOPES:
+        _SCOPES[-1].append(df)
+    return df
+
+
+@contextmanager
+def cache_scope():
+    """Release every DataFrame kept inside the block when it ends.
+
+    Jobs write their result before leaving the block, so nothing they return depends on
+    the released caches, and a long-lived session does not accumulate cached tables.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for df in _SCOPES.pop():
+            df.unpersist()
+
+
+def releases_caches(job):
+    """Run ``job`` inside a ``cache_scope``; the job returns a written, read-back table."""
+
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        with cache_scope():
+            return job(*args, **kwargs)
+
+    return run

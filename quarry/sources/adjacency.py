@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.parsing import ascii_trim, strict_long
+from quarry.session import keep
 
 
 def friend_tokens(lines: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def parse_friend_lists(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     unsigned 64-bit integer. The de-duplication shuffles on both columns, so a member
     with millions of listings is spread over many tasks.
     """
-    tokens = friend_tokens(lines).persist()
+    tokens = keep(friend_tokens(lines))
     bad = tokens.where(F.col("friend_id").isNull()).select("user_id", "token")
     edges = (
         tokens.where(F.col("friend_id").isNotNull() & (F.col("friend_id") != F.col("user_id")))
