@@ -104,3 +104,25 @@ def test_processing_time_stamp(spark, lexicon):
     docs = P.to_documents(P.label_sentiment(parsed, lexicon, text_col="text"), ts_col=None, text_col="text")
     stamp = json.loads(docs.first()["doc"])["timestamp"]
     assert len(stamp) == 26 and stamp[:2] == "20"
+
+
+def test_json_posts_batch_and_stream(spark, scratch):
+    from quarry.sources.posts import read_posts
+
+    # Two made-up status objects, as a feed would land them.
+    folder = f"{scratch}/feed"
+    import os
+
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.json", "w") as f:
+        f.write('{"post_id": 1, "created_at": "2026-03-01T00:00:00Z", "received_at": "2026-03-01T00:00:01Z",'
+                ' "text": "#cleanrivers ok", "user": {"id": 7, "screen_name": "a", "location": "Avon"}}\n')
+        f.write('{"post_id": 2, "created_at": "2026-03-01T00:00:02Z", "received_at": "2026-03-01T00:00:03Z",'
+                ' "text": "hi", "user": {"id": 8, "screen_name": "b", "location": null}, "extra": 1}\n')
+    batch = read_posts(spark, folder, fmt="json")
+    assert [r["post_id"] for r in batch.orderBy("post_id").collect()] == [1, 2]
+    assert batch.where("post_id = 1").first()["user"]["location"] == "Avon"
+    stream = read_posts(spark, folder, fmt="json", streaming=True)
+    q = stream.writeStream.format("memory").queryName("json_posts").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("json_posts").count() == 2
