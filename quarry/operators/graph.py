@@ -67,6 +67,8 @@ def oriented_edges(pairs: DataFrame, deg: DataFrame | None = None, hubs: list |
     da = deg.select(F.col("user_id").alias("user_a"), F.col("degree").alias("deg_a"))
     db = deg.select(F.col("user_id").alias("user_b"), F.col("degree").alias("deg_b"))
     joined = split_skewed_join(pairs, da, "user_a", hot=hubs)
+    # With hubs, the second join reads ``joined`` twice (hub rows and the rest).
+    joined = keep(joined) if hubs else joined
     with_deg = split_skewed_join(joined, db, "user_b", hot=hubs)
     a_first = (F.col("deg_a") < F.col("deg_b")) | (
         (F.col("deg_a") == F.col("deg_b")) & (F.col("user_a") < F.col("user_b"))
@@ -81,8 +83,8 @@ def triangles(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
     """Every triangle of the friendship graph exactly once, as ``x, y, z``.
 
     ``x -> y -> z`` is a path of oriented edges and ``x -> z`` closes it. The first join
-    meets the in-edges of ``y`` with its few out-edges; adaptive execution splits a hub's
-    many in-edges across tasks.
+    meets the in-edges of ``y`` with its few out-edges; for hubs those out-edges are
+    broadcast, so a hub's many in-edges stay spread over the tasks that hold them.
     """
     deg = keep(degrees(pairs)) if deg is None else deg
     hubs = heavy_keys(deg, "user_id", "degree")
@@ -115,6 +117,7 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     # Rows per member in each join below are bounded by the member's listing size.
     hubs = heavy_keys(sizes, "user_id", "d")
     joined = split_skewed_join(pairs, da, "user_a", hot=hubs)
+    joined = keep(joined) if hubs else joined
     sized = split_skewed_join(joined, db, "user_b", hot=hubs)
     a_probes = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("user_a") < F.col("user_b")))
     probes = sized.select(
@@ -122,6 +125,7 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
         F.when(a_probes, F.col("user_a")).otherwise(F.col("user_b")).alias("probe"),
         F.when(a_probes, F.col("user_b")).otherwise(F.col("user_a")).alias("other"),
     )
+    probes = keep(probes) if hubs else probes
     listed = edges.select(F.col("user_id").alias("probe"), F.col("friend_id").alias("m"))
     # A hub's long listing is the hot side here: its few probing pairs are broadcast.
     candidates = split_skewed_join(listed, probes, "probe", hot=hubs).where(F.col("m") != F.col("other"))
