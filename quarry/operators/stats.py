@@ -53,9 +53,16 @@ def merge_moments(stored: DataFrame, update: DataFrame, by: str | Sequence[str])
     )
 
 
-def mean_variance(df: DataFrame, col: str = "x", by: str | Sequence[str] = ()) -> DataFrame:
-    """Mean and population variance (divisor n) per group; empty input gives nulls."""
+def mean_variance(df: DataFrame, col: str = "x", by: str | Sequence[str] = (),
+                  integer: bool = False) -> DataFrame:
+    """Mean and population variance (divisor n) per group; empty input gives nulls.
+
+    ``integer=True`` gives the truncating integer-arithmetic form instead (see
+    ``mean_variance_integer``).
+    """
     keys = _by(by)
+    if integer:
+        return mean_variance_integer(df, col, keys)
     return _exact_mean_variance(moments(df, col, keys), keys)
 
 
