@@ -47,6 +47,18 @@ def mean_variance_report_job(spark: SparkSession, folder: str, out: str | None =
     return result
 
 
+@releases_caches
+def mean_variance_from_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Mean and population variance of ``line_id, source, value_text`` rows from any source,
+    such as ``sources.numbers.read_number_text``; also written as ``mean=M, variance=V``."""
+    out = _out(spark, out, "mean_variance")
+    result = materialize(stats.mean_variance(parse_and_store(spark, lines, out)), f"{out}/table")
+    line = F.format_string("mean=%s, variance=%s", F.col("mean").cast("string"),
+                           F.col("variance").cast("string"))
+    write_text(result.coalesce(1), f"{out}/report", line)
+    return result
+
+
 @releases_caches
 def min_max_median_report_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """True minimum, maximum and exact median, also written as ``min=A, max=B, median=C``."""
