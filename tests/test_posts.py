@@ -10,6 +10,7 @@ from quarry.sources.posts import first_deliveries, parse_post_lines
 # The small test lexicon.
 LEXICON = [("great", 2), ("love", 2), ("good", 1), ("bad", -1), ("awful", -2), ("hate", -2)]
 
+# Made-up post lines with their expected score and label.
 LINES = [
     (1, "32.5@-96.75#Great day, love it! Awful end.", 4, "very_positive"),
     (2, "0.5@1.5##launch good", 1, "positive"),

@@ -4,6 +4,7 @@ from quarry.operators import ratings as R
 from quarry.sinks.files import write_csv
 from quarry.sources.movielens import read_csv_table
 
+# A made-up catalogue, ratings and tags for the test.
 MOVIES = 'movieId,title,genres\n1,"Say ""Hi"", Again (2001)",Action|Thriller\n2,Quiet (1999),Drama\n' \
          '3,Chase (2005),Thriller\n4,Unrated (2010),Action|Thriller\n'
 RATINGS = "userId,movieId,rating\n1,1,4.0\n2,1,5.0\n1,2,2.0\n2,2,3.0\n1,3,2.5\n1,99,1.0\n"
