@@ -48,3 +48,23 @@ def test_lines_parse_back(spark, posts):
     got = {r["seq"]: (r["lat"], r["lon"], r["text"]) for r in parsed.collect()}
     for i, lat, lon, t in rows:
         assert got[i] == (float(f"{lat:.7f}"), float(f"{lon:.7f}"), t.replace("\r", " ").replace("\n", " "))
+
+
+def test_summaries_do_not_depend_on_partitioning(spark, data_dir):
+    from quarry.operators import stats
+    from quarry.operators.ratings import rating_stats
+    from quarry.session import read_table
+    from quarry.sources.numbers import parse_number_lines
+
+    folder = f"{data_dir}/sf0.001"
+    values, _ = parse_number_lines(read_table(spark, folder, "number_lines"))
+    movies, ratings = read_table(spark, folder, "movies"), read_table(spark, folder, "ratings")
+
+    def run(parts):
+        v = values.repartition(parts)
+        med = sorted(tuple(r) for r in stats.exact_median(v, "x", "source").collect())
+        mom = sorted(tuple(r) for r in stats.moments(v, "x", "source").collect())
+        rs = sorted(tuple(r) for r in rating_stats(movies, ratings.repartition(parts)).collect())
+        return med, mom, [r[:2] + r[4:] for r in rs]
+
+    assert run(1) == run(5)
