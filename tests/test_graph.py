@@ -154,3 +154,10 @@ def test_text_lines_and_single_file_report(spark, scratch):
     parts = glob.glob(f"{scratch}/report/part-*")
     assert len(parts) == 1
     assert open(parts[0]).read().split() == ["1", "2", "3"]
+
+
+def test_lookup_takes_a_table_of_requests(spark):
+    requests = spark.createDataFrame([(1, 0), (2, 3), (0, 1), (11, 10), (12, 12)], "x bigint, y bigint")
+    from_table = mutual_dict(graph.mutual_friends_of(lines_df(spark), requests))
+    from_list = mutual_dict(graph.mutual_friends_of(lines_df(spark), [(1, 0), (2, 3), (0, 1), (11, 10), (12, 12)]))
+    assert from_table == from_list == {(0, 1): [2, 3], (10, 11): [12]}
