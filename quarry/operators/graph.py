@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small, heavy_keys, hot_keys, split_skewed_join
-from quarry.session import keep, scratch_root
+from quarry.session import keep, new_output_dir
 from quarry.sources.adjacency import parse_friend_lists
 
 
@@ -253,42 +253,67 @@ def triangle_stats(edges: DataFrame) -> DataFrame:
     return out.select("user_id", "degree", "triangles", clustering.alias("clustering"))
 
 
-def connected_components(pairs: DataFrame, max_passes: int = 1000) -> DataFrame:
+def _shortcut(parent: DataFrame, path: str, max_steps: int = 64) -> DataFrame:
+    """Point every member at its root by pointer doubling: ``p <- p(p)`` until stable.
+
+    Each step halves the remaining chain lengths. The join key is the parent, which a
+    large tree's root shares with many members, so that root is split out as a hot key.
+    """
+    spark = parent.sparkSession
+    for step in range(max_steps):
+        grand = parent.select(F.col("node").alias("p"), F.col("p").alias("pp"))
+        jumped = split_skewed_join(parent.select("node", "p"), grand, "p", "left").select(
+            "node", F.coalesce("pp", "p").alias("p"), F.col("p").alias("old")
+        )
+        jumped.write.mode("overwrite").parquet(f"{path}/s{step}")
+        parent = spark.read.parquet(f"{path}/s{step}")
+        if parent.where(F.col("p") != F.col("old")).limit(1).count() == 0:
+            return parent.select("node", "p")
+    raise RuntimeError("parent pointers did not settle")
+
+
+def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``user_id, component_id, component_size`` with the smallest member id as label.
 
-    Minimum-label propagation with pointer jumping: each pass lowers every member's label
-    to the smallest label among itself and its neighbours, then to the label of that
-    label. Each pass is checkpointed to the shared checkpoint folder, which cuts the
-    lineage so a lost executor costs one pass. It stops when no label changes, so the
-    result does not depend on the number of passes.
+    Every member keeps a parent pointer, first itself. Each round, every root takes as
+    its parent the smallest root it shares an edge with, and then pointer doubling makes
+    every member point at its root again. Parents only ever decrease, so roots stay the
+    smallest member of their tree, and a round in which no edge joins two trees ends the
+    search: the trees are the components. Rounds shrink the number of trees by a
+    constant factor in practice, so long chains need few rounds. Each round's pointers
+    are written to the shared scratch folder, which keeps plans flat and survives lost
+    executors.
     """
-    scratch_root(pairs.sparkSession)  # checkpoints need the shared folder
-    both = pairs.select(F.col("user_a").alias("u"), F.col("user_b").alias("v")).union(
+    spark = pairs.sparkSession
+    root = new_output_dir(spark, "components")
+    links = pairs.select(F.col("user_a").alias("u"), F.col("user_b").alias("v")).union(
         pairs.select(F.col("user_b").alias("u"), F.col("user_a").alias("v"))
     )
-    both = both.checkpoint()
-    labels = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("label"))
-    labels = labels.checkpoint()
-    hubs = hot_keys(both, "v")
-    for _ in range(max_passes):
-        nbr = split_skewed_join(
-            both, labels.withColumnRenamed("u", "v").withColumnRenamed("label", "nl"), "v", hot=hubs
+    links.write.mode("overwrite").parquet(f"{root}/links")
+    links = spark.read.parquet(f"{root}/links")
+    hubs = hot_keys(links, "u")
+    links.select(F.col("u").alias("node")).distinct().select("node", F.col("node").alias("p")) \
+        .write.mode("overwrite").parquet(f"{root}/p0")
+    parent = spark.read.parquet(f"{root}/p0")
+    for rnd in range(max_rounds):
+        pu = parent.select(F.col("node").alias("u"), F.col("p").alias("pu"))
+        pv = parent.select(F.col("node").alias("v"), F.col("p").alias("pv"))
+        ends = split_skewed_join(split_skewed_join(links, pu, "u", hot=hubs), pv, "v", hot=hubs)
+        # Each root hooks under the smallest root across any of its trees' edges.
+        hooks = ends.where(F.col("pv") < F.col("pu")).groupBy(F.col("pu").alias("node")).agg(
+            F.min("pv").alias("c")
+        )
+        hooked = parent.join(hooks, "node", "left").select(
+            "node", F.least("p", F.coalesce("c", "p")).alias("p"), F.col("c").isNotNull().alias("moved")
         )
-        low = nbr.groupBy("u").agg(F.min("nl").alias("nl"))
-        step = labels.join(low, "u", "left").select(
-            "u", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        ).checkpoint()
-        hop = labels.select(F.col("u").alias("label"), F.col("label").alias("hop"))
-        # Most members of a large component share its label: that label is a hot key.
-        jumped = split_skewed_join(step, hop, "label", "left").select(
-            "u", F.least("label", F.coalesce("hop", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("u", "label")
-        if changed == 0:
+        hooked.write.mode("overwrite").parquet(f"{root}/h{rnd}")
+        hooked = spark.read.parquet(f"{root}/h{rnd}")
+        if hooked.where("moved").limit(1).count() == 0:
             break
+        parent = _shortcut(hooked.select("node", "p"), f"{root}/r{rnd}")
     else:
-        raise RuntimeError("component labels did not settle")
+        raise RuntimeError("components did not settle")
+    labels = parent.select(F.col("node").alias("u"), F.col("p").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return split_skewed_join(labels, sizes, "label").select(
         F.col("u").alias("user_id"), F.col("label").alias("component_id"), "component_size"

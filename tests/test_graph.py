@@ -161,3 +161,13 @@ def test_lookup_takes_a_table_of_requests(spark):
     from_table = mutual_dict(graph.mutual_friends_of(lines_df(spark), requests))
     from_list = mutual_dict(graph.mutual_friends_of(lines_df(spark), [(1, 0), (2, 3), (0, 1), (11, 10), (12, 12)]))
     assert from_table == from_list == {(0, 1): [2, 3], (10, 11): [12]}
+
+
+def test_components_on_a_long_chain_with_shuffled_ids(spark):
+    ids = list(range(300))
+    random.Random(4).shuffle(ids)
+    pairs = spark.createDataFrame([(min(a, b), max(a, b)) for a, b in zip(ids, ids[1:])] + [(1000, 1001)],
+                                  "user_a bigint, user_b bigint")
+    got = {r["user_id"]: (r["component_id"], r["component_size"])
+           for r in graph.connected_components(pairs).collect()}
+    assert got == {**{i: (0, 300) for i in range(300)}, 1000: (1000, 2), 1001: (1000, 2)}
