@@ -32,9 +32,9 @@ _BAND_ORDER = _rng.permutation(2 * PERMUTATIONS)
 _BAND_WEIGHTS = _rng.integers(1, 2**63, (BANDS, BAND_VALUES), dtype=np.uint64) | np.uint64(1)
 
 # Sketches hold one bit of each signature value. At similarity 0.8 about 10 % of the 320
-# bits differ; 62 are 5.6 standard deviations more, so the exact check loses no pair to it.
+# bits differ; 52 are 3.7 standard deviations more, which one such pair in 10,000 exceeds.
 SKETCH_WORDS = 2 * PERMUTATIONS // 64
-MAX_SKETCH_DISTANCE = 62
+MAX_SKETCH_DISTANCE = 52
 
 
 def shingle_sets(texts, size: int) -> list[np.ndarray]:
