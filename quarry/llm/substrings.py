@@ -31,9 +31,13 @@ GRAM = 4
 # Anchors and indexed words of one shard, on average.
 SHARD_ANCHORS = 2_000_000
 SHARD_WORDS = 2_000_000
+# Words of the documents whose findings one task gathers, on average.
+PART_WORDS = 10_000_000
 
 _PACK = "shard long, docs binary, at binary, anchors binary"
 _STRETCHES = "shard long, docs binary, at binary, start binary, length binary, words binary"
+_FOUND = "part long, docs binary, found binary"
+_DOCUMENT = "doc long, row_hash long, found binary"
 
 
 def _stretches(words, window: int) -> tuple[np.ndarray, ...]:
@@ -139,28 +143,39 @@ def _unpack(table: pa.Table, name: str, kind) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in table[name].to_pylist()]
 
 
-def _per_document(docs: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """``doc, row_hash`` and the packed ``values`` of each document."""
-    order = np.lexsort((docs[:, 1], docs[:, 0]))
-    docs, values = docs[order], [v[order] for v in values]
-    cuts = np.flatnonzero((docs[1:] != docs[:-1]).any(axis=1)) + 1 if len(docs) else np.zeros(0, np.int64)
-    first = np.concatenate([[0], cuts])[:len(docs) or 0]
-    packed = np.column_stack(values)
-    return pa.table({"doc": pa.array(docs[first, 0]), "row_hash": pa.array(docs[first, 1]),
-                     "found": pa.array([p.tobytes() for p in np.split(packed, cuts)][:len(first)], pa.binary())})
+def _packed(parts: int, docs: np.ndarray, values: np.ndarray) -> pa.Table:
+    """One row for each part of the documents, with the ``values`` found for them."""
+    key = (mix(docs[:, 1].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return pa.Table.from_batches([_rows([(part, docs[own].tobytes(), values[own].tobytes()) for part, own in _by_shard(key)], _FOUND)])
 
 
-def _repeated_anchors(table: pa.Table) -> pa.Table:
+def _per_document(width: int):
+    """All that shards found for each document of a part: ``width`` numbers a finding."""
+    def run(table: pa.Table) -> pa.Table:
+        docs = np.concatenate(_unpack(table, "docs", np.int64)).reshape(-1, 2)
+        values = np.concatenate(_unpack(table, "found", np.int64)).reshape(-1, width)
+        order = np.lexsort((docs[:, 1], docs[:, 0]))
+        docs, values = docs[order], values[order]
+        cuts = np.flatnonzero((docs[1:] != docs[:-1]).any(axis=1)) + 1
+        first = np.concatenate([[0], cuts])
+        return pa.table({"doc": docs[first, 0], "row_hash": docs[first, 1],
+                         "found": pa.array([v.tobytes() for v in np.split(values, cuts)], pa.binary())})
+    return run
+
+
+def _repeated_anchors(parts: int):
     """The anchors of a shard that occur in several documents, for each of these."""
-    at = _unpack(table, "at", np.int32)
-    docs = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2)[a] for d, a in zip(table["docs"].to_pylist(), at)])
-    anchor = np.concatenate(_unpack(table, "anchors", np.uint64))
-    order = np.argsort(anchor, kind="stable")
-    docs, anchor = docs[order], anchor[order]
-    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    several = np.minimum.reduceat(docs[:, 0], first) < np.maximum.reduceat(docs[:, 0], first)
-    keep = np.repeat(several, np.diff(np.append(first, len(anchor))))
-    return _per_document(docs[keep], anchor[keep])
+    def run(table: pa.Table) -> pa.Table:
+        at = _unpack(table, "at", np.int32)
+        docs = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2)[a] for d, a in zip(table["docs"].to_pylist(), at)])
+        anchor = np.concatenate(_unpack(table, "anchors", np.uint64))
+        order = np.argsort(anchor, kind="stable")
+        docs, anchor = docs[order], anchor[order]
+        first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+        several = np.minimum.reduceat(docs[:, 0], first) < np.maximum.reduceat(docs[:, 0], first)
+        keep = np.repeat(several, np.diff(np.append(first, len(anchor))))
+        return _packed(parts, docs[keep], anchor[keep])
+    return run
 
 
 def _send_stretches(shards: int, window: int):
@@ -171,7 +186,7 @@ def _send_stretches(shards: int, window: int):
             for texts, docs, rows in _columns(batch):
                 words = split_words(texts, NOT_SPACE, lower=False)
                 text, start, end, anchor = _stretches(words, window)
-                found = [np.unique(np.frombuffer(b"".join(x), np.uint64)) for x in rows.column(2).to_pylist()]
+                found = [np.unique(np.frombuffer(x, np.uint64)) for x in rows.column(2).to_pylist()]
                 bounds = np.searchsorted(text, np.arange(len(found) + 1))
                 keep = np.concatenate([np.isin(anchor[a:b], f) for a, b, f in zip(bounds[:-1], bounds[1:], found)] or [np.zeros(0, bool)])
                 text, start, end, anchor = text[keep], start[keep], end[keep], anchor[keep]
@@ -208,14 +223,14 @@ def _send_stretches(shards: int, window: int):
     return run
 
 
-def _repeated_spans(window: int):
+def _repeated_spans(parts: int, window: int):
     """Index a shard's stretches and report the spans that repeat a smaller document."""
     def run(table: pa.Table) -> pa.Table:
         at = _unpack(table, "at", np.int32)
         docs = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2)[a] for d, a in zip(table["docs"].to_pylist(), at)])
         start, length = (np.concatenate(_unpack(table, c, np.int32)).astype(np.int64) for c in ("start", "length"))
         if table["shard"][0].as_py() < 0:
-            return _per_document(docs, start, start + length)
+            return _packed(parts, docs, np.column_stack([start, start + length]))
         words = np.concatenate(_unpack(table, "words", np.uint32))
         symbols = np.unique(words, return_inverse=True)[1] + 1
         first = np.cumsum(length) - length
@@ -255,7 +270,7 @@ def _repeated_spans(window: int):
         offset = np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
         hit = least[np.repeat((np.cumsum(windows) - windows)[place], count) + offset] < docs[each, 0]
         begin = start[each[hit]] + offset[hit]
-        return _per_document(docs[each[hit]], begin, begin + window)
+        return _packed(parts, docs[each[hit]], np.column_stack([begin, begin + window]))
     return run
 
 
@@ -266,7 +281,7 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             words = split_words(texts, NOT_SPACE, lower=False)
             change = np.zeros(len(words.hash) + 1, np.int64)
             for first, found in zip(words.first, rows.column(2).to_pylist()):
-                spans = np.frombuffer(b"".join(found), np.int64).reshape(-1, 2) + first
+                spans = np.frombuffer(found, np.int64).reshape(-1, 2) + first
                 np.add.at(change, spans[:, 0], 1)
                 np.add.at(change, spans[:, 1], -1)
             gone = np.cumsum(change[:-1]) > 0
@@ -292,16 +307,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                         f"{root}/plain")
     named = own.where("doc is not null")
     total = plain.agg(F.sum("n_words")).first()[0] or 0
+    parts = total // PART_WORDS + 1
     packs = named.mapInArrow(_send_anchors(total // (5 * SHARD_ANCHORS) + 1, window), _PACK)
-    found = "doc long, row_hash long, found binary"
-    anchors = packs.groupBy("shard").applyInArrow(_repeated_anchors, found)
-    anchors = materialize(anchors.groupBy("doc", "row_hash").agg(F.collect_list("found").alias("found")), f"{root}/anchors")
+    anchors = packs.groupBy("shard").applyInArrow(_repeated_anchors(parts), _FOUND) \
+        .groupBy("part").applyInArrow(_per_document(1), _DOCUMENT)
+    anchors = materialize(anchors, f"{root}/anchors")
 
-    expected = anchors.agg(F.sum(F.aggregate("found", F.lit(0).cast("long"), lambda n, x: n + F.octet_length(x)))).first()[0] or 0
+    expected = anchors.agg(F.sum(F.octet_length("found"))).first()[0] or 0
     touched = materialize(anchors.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text"), f"{root}/touched")
     stretches = touched.mapInArrow(_send_stretches(expected // 8 * 20 // SHARD_WORDS + 1, window), _STRETCHES)
-    spans = stretches.groupBy("shard").applyInArrow(_repeated_spans(window), found) \
-        .groupBy("doc", "row_hash").agg(F.collect_list("found").alias("found"))
+    spans = stretches.groupBy("shard").applyInArrow(_repeated_spans(parts, window), _FOUND) \
+        .groupBy("part").applyInArrow(_per_document(2), _DOCUMENT)
     cut = spans.join(touched.select("doc", "row_hash", "text"), ["doc", "row_hash"]).select("doc", "row_hash", "found", "text") \
         .mapInArrow(_without_spans, "doc long, row_hash long, n_removed long, kept_sha256 string").dropDuplicates(["doc", "row_hash"]) \
         .withColumnRenamed("kept_sha256", "cut_sha256")
