@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_MICROS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_SECOND = 1_000_000
+_DAY = 86_400 * _SECOND
 
 
-def utc_text(ts: Column, spark: SparkSession) -> Column:
+def utc_text(ts: Column) -> Column:
     """Render a timestamp as UTC wall-clock text with six fraction digits.
 
-    ``date_format`` renders in the session time zone; shifting by that zone first makes
-    the text UTC whatever the session is set to.
+    The text comes from the instant itself, never from the session's local time, which
+    skips and repeats hours when clocks change.
     """
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    return F.date_format(F.to_utc_timestamp(ts, zone), TIMESTAMP_MICROS)
+    micros = F.unix_micros(ts)
+    of_day = F.pmod(micros, F.lit(_DAY))
+    day = F.date_add(F.lit("1970-01-01").cast("date"), ((micros - of_day) / _DAY).cast("int"))
+    part = lambda unit, size: (F.floor(of_day / unit) % size).cast("int")
+    text = F.format_string("%s %02d:%02d:%02d.%06d", day.cast("string"), part(3600 * _SECOND, 24), part(60 * _SECOND, 60),
+                           part(_SECOND, 60), part(1, _SECOND))
+    return F.when(ts.isNotNull(), text)
 
 
 def fixed7(c: Column) -> Column:

@@ -28,13 +28,13 @@ def strict_long(c: Column, signed: bool = True) -> Column:
     values outside the signed 64-bit range give null.
     """
     text = ascii_trim(c)
-    pattern = r"^[+-]?[0-9]+$" if signed else r"^[0-9]+$"
+    pattern = r"^[+-]?[0-9]+\z" if signed else r"^[0-9]+\z"
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 
 # A decimal number: optional sign, digits with at most one point, at least one digit,
 # and an optional exponent. No spaces.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def strict_double(c: Column) -> Column:

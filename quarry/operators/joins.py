@@ -19,42 +19,35 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-# Most hot keys a split join handles by a literal list; beyond this it leaves the split
-# to adaptive execution.
-MAX_HOT_KEYS = 10_000
+# Parts that a hot key's rows are dealt into when their partners are too many to broadcast.
+SALTS = 64
 
 # Fewest rows a key needs to count as hot; a key with fewer rows never overloads a task.
 MIN_HOT_ROWS = 1_000
 
 
-def heavy_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int | None = None,
-               max_keys: int = MAX_HOT_KEYS) -> list | None:
+def heavy_keys(counts: DataFrame, key: str, count_col: str, hot_rows: int | None = None) -> list:
     """Keys whose count in ``counts`` (one row per key) reaches ``hot_rows``.
 
     By default a key is hot when it alone holds a quarter of an average shuffle
     partition's share of all counted rows (and at least ``MIN_HOT_ROWS``), so there are at
-    most four times as many hot keys as shuffle partitions. Returns the keys as a list
-    (a small, bounded result), or ``None`` when there are more than ``max_keys``.
+    most four times as many hot keys as shuffle partitions, a small list.
     """
     if hot_rows is None:
         parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         total = counts.agg(F.sum(count_col)).first()[0] or 0
         hot_rows = max(MIN_HOT_ROWS, total // (4 * max(parts, 1)))
-    rows = counts.where(F.col(count_col) >= hot_rows).select(key).limit(max_keys + 1).collect()
-    if len(rows) > max_keys:
-        return None
-    return [r[0] for r in rows]
+    return [r[0] for r in counts.where(F.col(count_col) >= hot_rows).select(key).collect()]
 
 
-def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None,
-             max_keys: int = MAX_HOT_KEYS) -> list | None:
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> list:
     """Keys of ``df`` holding enough rows to overload a task (see ``heavy_keys``).
 
     Counting is a partial aggregation, so finding them costs one small row per task.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     try:
-        return heavy_keys(counts, key, "_n", hot_rows, max_keys)
+        return heavy_keys(counts, key, "_n", hot_rows)
     finally:
         counts.unpersist()
 
@@ -68,17 +61,20 @@ def split_skewed_join(big: DataFrame, small: DataFrame, key: str, how: str = "in
     hash join, so they stay spread over the tasks that read them instead of piling into
     one; every other row takes an ordinary shuffle join. The union is exactly the plain
     join (``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, ``big`` on the
-    left). ``hot`` may be passed when it is already known (see ``hot_keys``). If there
-    are no hot keys, too many, or their part of ``small`` is too large to broadcast, it is
-    the plain join, and adaptive execution splits skewed partitions instead.
+    left). ``hot`` may be passed when it is already known (see ``hot_keys``). If the hot
+    part of ``small`` is too large to broadcast, each hot key's rows of ``big`` are dealt
+    into ``SALTS`` parts, and every part meets a copy of the matching small rows.
     """
     hot = hot_keys(big, key) if hot is None else hot
     if not hot:
         return big.join(small, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     small_hot = small.where(is_hot)
-    if small_hot.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
-        return big.join(small, key, how)
-    hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
+    if small_hot.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        hot_part = big.where(is_hot).join(F.broadcast(small_hot), key, how)
+    else:
+        dealt = big.where(is_hot).withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+        copies = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("bigint"))
+        hot_part = dealt.join(copies, [key, "_salt"], how).drop("_salt")
     cold_part = big.where(~is_hot).join(small, key, how)
     return hot_part.unionByName(cold_part)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
-from quarry.operators.stats import exact_median
 
 
 def rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -91,9 +90,8 @@ def rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per catalogue movie with a non-null rating: count, mean, population variance,
     extremes and exact median.
 
-    The median is the exact radix median of a fixed-point key with six decimals, which
-    is exact for ratings given to at most six decimals (half-steps are) and needs no
-    sort of any movie's ratings, so the hot movie is as cheap as the rest.
+    The median comes from the counts of equal ratings, so it is exact for any rating and
+    the hot movie is as cheap as the rest.
     """
     # Summaries are computed per movie first and joined to the catalogue afterwards, so
     # no join ever gathers the hot movie's rows.
@@ -105,11 +103,14 @@ def rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
-    scale = 1_000_000
-    keyed = r.select("movie_id", F.round(F.col("rating") * scale).cast("bigint").alias("k"))
-    med = exact_median(keyed, "k", "movie_id").select(
-        "movie_id", (F.col("median") / scale).alias("median_rating")
-    )
+    # The median from the counts of equal ratings: exact, and no pass over a movie's rows.
+    counts = r.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("c"))
+    upto = Window.partitionBy("movie_id").orderBy("rating")
+    placed = counts.select("movie_id", "rating", F.sum("c").over(upto).alias("upto"),
+                           F.sum("c").over(Window.partitionBy("movie_id")).alias("n"))
+    middle = lambda place: F.min(F.when(F.col("upto") >= place, F.col("rating")))
+    med = placed.groupBy("movie_id").agg(
+        ((middle(F.floor((F.col("n") + 1) / 2)) + middle(F.floor(F.col("n") / 2) + 1)) / 2).alias("median_rating"))
     return basic.join(med, "movie_id").join(movies.select("movie_id"), "movie_id", "left_semi").select(
         "movie_id", "n", "mean_rating", "var_rating", "min_rating", "max_rating", "median_rating"
     )

@@ -1,58 +1,60 @@
 """A trained five-class sentiment model for the first sentence of each post.
 
-No hand-labelled posts exist, so the model learns by distant supervision: the lexicon
-labels the first sentences it can score, and a multinomial logistic regression over
-hashed words and word pairs learns from them. Word pairs carry negation ("not good"),
-and the hashed features let the model rate sentences by words that co-occur with
-lexicon words. Training and scoring are Spark ML stages, so both run distributed.
+The model learns from labels that people gave. A sparse linear regression over hashed words
+gives every sentence a mood from very negative to very positive; a word after a negator
+counts as a word of its own. A logistic regression then turns the mood into one of the five
+labels. Both are Spark ML stages, so training and scoring run distributed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.sentiment import LABELS, sentence_score, sentiment_label
+from quarry.functions.sentiment import LABELS, NEGATORS
 from quarry.functions.text import first_sentence
 
-# Hash buckets per feature family. Every gradient pass ships a dense 5 x 2 x 2^14 array
-# per partition, so the space stays modest; post vocabularies fit it with few collisions.
 NUM_FEATURES = 1 << 14
 
+_NEGATORS = ", ".join(f"'{w}'" for w in NEGATORS)
+_WORDS = f"""SELECT *, transform(tokens, (x, i) ->
+    CASE WHEN get(tokens, i - 1) IN ({_NEGATORS}) THEN concat('not_', x) ELSE x END) AS words FROM __THIS__"""
+
 
 def with_sentence(posts: DataFrame, text_col: str = "clean_text") -> DataFrame:
     return posts.withColumn("sentence", first_sentence(F.col(text_col)))
 
 
-def weak_labels(posts: DataFrame, lexicon: Column, text_col: str = "clean_text") -> DataFrame:
-    """First sentences with their lexicon label as ``label`` (0 very negative .. 4 very positive)."""
-    scored = with_sentence(posts, text_col).withColumn(
-        "lex_sentiment", sentiment_label(sentence_score(F.col(text_col), lexicon))
-    )
-    index = F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("lex_sentiment")) - 1
-    return scored.withColumn("label", index.cast("double"))
+def with_labels(sentences: DataFrame, labels: DataFrame) -> DataFrame:
+    """``sentence, label`` of the posts in ``labels (post_id, sentiment)``, from 0, very negative, to 4.
 
+    Labels that are none of the five, and those of unknown posts, are left out.
+    """
+    index = F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.col("sentiment")) - 1
+    known = labels.select("post_id", index.cast("double").alias("label")).where("label >= 0")
+    return sentences.join(known, "post_id").select("sentence", "label")
 
-def sentiment_pipeline(reg: float = 0.02, iters: int = 15) -> Pipeline:
-    words = RegexTokenizer(inputCol="sentence", outputCol="words", pattern="[a-z']+", gaps=False,
-                           toLowercase=True)
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs")
-    tf_words = HashingTF(inputCol="words", outputCol="f_words", numFeatures=NUM_FEATURES)
-    tf_pairs = HashingTF(inputCol="pairs", outputCol="f_pairs", numFeatures=NUM_FEATURES)
-    features = VectorAssembler(inputCols=["f_words", "f_pairs"], outputCol="features")
-    model = LogisticRegression(family="multinomial", regParam=reg, maxIter=iters, labelCol="label",
-                               featuresCol="features")
-    return Pipeline(stages=[words, pairs, tf_words, tf_pairs, features, model])
 
+def sentiment_pipeline() -> Pipeline:
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="sentence", outputCol="tokens", pattern="[a-z']+", gaps=False, toLowercase=True),
+        SQLTransformer(statement=_WORDS),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=NUM_FEATURES),
+        LinearRegression(featuresCol="counts", labelCol="label", predictionCol="mood", regParam=0.01, elasticNetParam=1.0, maxIter=40),
+        SQLTransformer(statement="SELECT *, (mood - 2) * (mood - 2) AS strength FROM __THIS__"),
+        VectorAssembler(inputCols=["mood", "strength"], outputCol="features"),
+        LogisticRegression(family="multinomial", labelCol="label", featuresCol="features", maxIter=60),
+    ])
 
-def train(labelled: DataFrame, reg: float = 0.02, iters: int = 15) -> PipelineModel:
-    return sentiment_pipeline(reg, iters).fit(labelled.select("sentence", "label"))
+
+def train(labelled: DataFrame) -> PipelineModel:
+    """Fit to ``sentence, label`` rows; every label needs a row, or it is never given."""
+    return sentiment_pipeline().fit(labelled.select("sentence", "label"))
 
 
 def apply_model(model: PipelineModel, posts: DataFrame) -> DataFrame:
@@ -64,7 +66,3 @@ def apply_model(model: PipelineModel, posts: DataFrame) -> DataFrame:
         "confidence", F.array_max(vector_to_array(F.col("probability")))
     )
 
-
-def split_by_time(df: DataFrame, ts_col: str, at: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    ts = F.lit(at).cast("timestamp")
-    return df.where(F.col(ts_col) < ts), df.where(F.col(ts_col) >= ts)

@@ -63,24 +63,23 @@ def mean_variance(df: DataFrame, col: str = "x", by: str | Sequence[str] = (),
     keys = _by(by)
     if integer:
         return mean_variance_integer(df, col, keys)
-    return _exact_mean_variance(moments(df, col, keys), keys)
-
-
-def _exact_mean_variance(m: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # With T = q*n + r (q = T div n), n*S - T^2 = n*(S - T*q) - T*r, so the population
-    # variance is (S - T*q)/n - (T/n)*(r/n). S - T*q is exact and about n times the
-    # variance, so nothing cancels after the conversion to double.
+    # Deviations from the whole part q of the mean are exact and small wherever the variance
+    # is, so squares of large, close values never cancel and none overflows.
+    x = F.col(col).cast(WIDE)
+    sums = df.where(x.isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(x).cast(WIDE).alias("total"))
+    sums = sums.withColumn("q", F.expr("total div n").cast(WIDE))
+    named = broadcast_if_small(sums.select(*(F.col(k).alias(f"_{k}") for k in keys), "q"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    apart = (x - F.col("q")).cast("double")
+    squares = df.where(x.isNotNull()).join(named, same or None).groupBy(*keys).agg(F.sum(apart * apart).alias("squares"))
+    out = sums.join(squares.select(*(F.col(k).alias(f"_{k}") for k in keys), "squares"), same or None, "left")
     n = F.col("n").cast("double")
-    q = F.expr("total div n").cast(WIDE)
-    r = F.col("total") - q * F.col("n").cast(WIDE)
-    inner = F.col("total_sq") - F.col("total") * q
-    mean = F.col("total").cast("double") / n
-    var = inner.cast("double") / n - mean * (r.cast("double") / n)
-    return m.select(
+    rest = (F.col("total") - F.col("q") * F.col("n").cast(WIDE)).cast("double") / n
+    return out.select(
         *keys,
-        F.col("n"),
-        F.when(F.col("n") > 0, mean).alias("mean"),
-        F.when(F.col("n") > 0, var).alias("variance"),
+        "n",
+        F.when(F.col("n") > 0, F.col("total").cast("double") / n).alias("mean"),
+        F.when(F.col("n") > 0, F.col("squares") / n - rest * rest).alias("variance"),
     )
 
 
@@ -130,9 +129,17 @@ def mean_variance_integer(df: DataFrame, col: str = "x", by: str | Sequence[str]
     integers, so ``1, 2, 3, 4`` gives 2 and 3. Empty input gives nulls.
     """
     keys = _by(by)
-    m = moments(df, col, keys)
+    # Squares are summed in two parts, S = high * 10^19 + low, as S itself may pass 38 digits.
+    x, unit = F.col(col).cast(WIDE), big(10**19)
+    low = ((x * x).cast(WIDE) % unit).cast(WIDE)
+    m = df.where(x.isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).cast(WIDE).alias("total"),
+        F.sum((((x * x).cast(WIDE) - low) / unit).cast(WIDE)).cast(WIDE).alias("high"), F.sum(low).cast(WIDE).alias("low"))
     m = _with_trunc_div(m, "total", "n", "mean_int")
-    m = _with_trunc_div(m, "total_sq", "n", "sq_int")
+    m = _with_trunc_div(m, "high", "n", "high_int")
+    rest = (F.col("high") - F.col("high_int") * F.col("n").cast(WIDE)).cast(WIDE)
+    m = _with_trunc_div(m.withColumn("rest", (rest * unit + F.col("low")).cast(WIDE)), "rest", "n", "low_int")
+    m = m.withColumn("sq_int", (F.col("high_int") * unit + F.col("low_int")).cast(WIDE))
     return m.select(
         *keys,
         "n",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ratings as R
 from quarry.operators.recommend import predict_held_out, recommend_unrated
-from quarry.session import materialize, new_output_dir, read_table, releases_caches
+from quarry.session import materialize, new_output_dir, path_exists, read_table, releases_caches
 from quarry.sinks.files import write_csv
 
 DEFAULT_TAG = "action"
@@ -26,6 +26,8 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def _report(df: DataFrame, out: str, order_by: list[str] | None = None) -> DataFrame:
+    if path_exists(df.sparkSession, f"{out}/csv"):
+        raise FileExistsError(f"{out}/csv exists; a report never replaces an earlier one")
     result = materialize(df, f"{out}/table")
     write_csv(result, f"{out}/csv", single_file=order_by is not None, order_by=order_by)
     return result
@@ -78,7 +80,7 @@ def rating_stats_job(spark: SparkSession, folder: str, out: str | None = None) -
 @releases_caches
 def genre_averages_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
-    return R.genre_averages(movies, ratings)
+    return materialize(R.genre_averages(movies, ratings), f"{_out(spark, out, 'genre_averages')}/table")
 
 
 @releases_caches

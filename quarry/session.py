@@ -36,6 +36,12 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Load table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

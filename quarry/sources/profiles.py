@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.parsing import strict_long
+
 PROFILE_FIELDS = (
     "first_name",
     "last_name",
@@ -42,13 +44,10 @@ def parse_profiles(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_profiles_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless comma profile lines; a short line leaves trailing fields null.
+    """Read headerless comma profile lines, as they are written: a comma always separates.
 
-    Quoting is off, as in the source files: a comma always separates fields.
+    Fields missing at the end of a short line are null; an empty field is empty text.
     """
-    return (
-        spark.read.schema(PROFILE_SCHEMA)
-        .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    fields = F.split("value", ",", -1)
+    names = [F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(PROFILE_FIELDS, 1)]
+    return spark.read.text(path).where("value <> ''").select(strict_long(F.get(fields, F.lit(0))).alias("user_id"), *names)

@@ -25,6 +25,15 @@ DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 DEFAULT_INDEX = "posts"
 
 
+def table_path(folder: str, name: str) -> str:
+    """A stream path for table ``name``, stored as one file or as a folder of part files.
+
+    A file stream lists folders; a pattern, here with one bracketed letter, lets it take a
+    single file as well. Files that land in the folder later are read whatever their names.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
                 glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Open landed files under ``path`` as a stream with a declared schema."""
@@ -121,7 +130,6 @@ def index_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str,
     Malformed lines go to ``quarantine`` (a folder per batch) and the stream goes on.
     The document id is the line's ``seq``; ``timestamp`` is its arrival time.
     """
-    spark = lines.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -131,7 +139,7 @@ def index_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str,
                 f"{quarantine}/batch={batch_id}"
             )
             labelled = P.label_sentiment(parsed, lexicon, text_col="text")
-            docs = P.to_documents(labelled, ts_col="received_at", text_col="text", spark=spark)
+            docs = P.to_documents(labelled, ts_col="received_at", text_col="text")
             write_bulk_batch(docs, target, batch_id, index, doc="doc", id_col="seq")
         finally:
             batch.unpersist()

@@ -45,25 +45,19 @@ def test_recommendations_skip_rated_movies(spark, data_dir):
     assert short.count() == 0
 
 
-def test_sentiment_model_generalises_to_later_posts(spark, data_dir):
-    import datetime as dt
+def test_sentiment_model_beats_majority_and_lexicon_on_held_out_labels(spark, data_dir):
+    from quarry.plans import posts
 
-    from quarry.functions.sentiment import lexicon_map
-    from quarry.operators import posts as P
-    from quarry.operators import sentiment_model as M
-    from quarry.plans.posts import first_posts
-
-    folder = f"{data_dir}/sf0.01"
-    lex = lexicon_map(read_table(spark, folder, "lexicon"))
-    labelled = M.weak_labels(P.clean_text(first_posts(spark, folder)), lex).persist()
-    older, newer = M.split_by_time(labelled, "created_at", dt.datetime(2026, 3, 11, tzinfo=dt.timezone.utc))
-    model = M.train(older)
-    pred = M.apply_model(model, newer)
-    acc = pred.agg(F.avg((F.col("sentiment") == F.col("lex_sentiment")).cast("double"))).first()[0]
-    majority = newer.groupBy("lex_sentiment").count().agg(F.max("count")).first()[0] / newer.count()
-    assert acc > majority + 0.1
-    row = pred.agg(F.min("confidence"), F.max("confidence")).first()
-    assert 0.2 <= row[0] <= row[1] <= 1.0
+    folder = f"{data_dir}/sf0.1"
+    found = posts.sentiment_model_job(spark, folder)
+    labels = read_table(spark, folder, "post_labels").withColumnRenamed("sentiment", "human")
+    common = labels.where("split = 'train'").groupBy("human").count().orderBy(F.desc("count")).first()[0]
+    lexicon = posts.sentiment_job(spark, folder).select("post_id", F.col("sentiment").alias("by_lexicon"))
+    right = lambda c: F.avg((F.col("human") == c).cast("double"))
+    model, majority, by_lexicon = found.join(labels.where("split = 'held_out'"), "post_id").join(lexicon, "post_id") \
+        .agg(right(F.col("sentiment")), right(F.lit(common)), right(F.col("by_lexicon"))).first()
+    assert model > majority + 0.1 and model > by_lexicon
+    assert found.count() == read_table(spark, folder, "posts").select("post_id").distinct().count()
 
 
 def test_recommendations_equal_brute_force_over_the_factors(spark, data_dir):
