@@ -36,7 +36,7 @@ PART_WORDS = 10_000_000
 
 _PACK = "shard long, docs binary, at binary, anchors binary"
 _STRETCHES = "shard long, docs binary, at binary, start binary, length binary, words binary"
-_FOUND = "part long, docs binary, found binary"
+_FOUND = "part long, docs binary, at binary, found binary"
 _DOCUMENT = "doc long, row_hash long, found binary"
 
 
@@ -146,13 +146,17 @@ def _unpack(table: pa.Table, name: str, kind) -> list[np.ndarray]:
 def _packed(parts: int, docs: np.ndarray, values: np.ndarray) -> pa.Table:
     """One row for each part of the documents, with the ``values`` found for them."""
     key = (mix(docs[:, 1].astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
-    return pa.Table.from_batches([_rows([(part, docs[own].tobytes(), values[own].tobytes()) for part, own in _by_shard(key)], _FOUND)])
+    rows = []
+    for part, own in _by_shard(key):
+        _, first, at = np.unique(docs[own, 1], return_index=True, return_inverse=True)
+        rows.append((part, docs[own[first]].tobytes(), at.astype(np.int32).tobytes(), values[own].tobytes()))
+    return pa.Table.from_batches([_rows(rows, _FOUND)])
 
 
 def _per_document(width: int):
     """All that shards found for each document of a part: ``width`` numbers a finding."""
     def run(table: pa.Table) -> pa.Table:
-        docs = np.concatenate(_unpack(table, "docs", np.int64)).reshape(-1, 2)
+        docs = np.concatenate([d.reshape(-1, 2)[a] for d, a in zip(_unpack(table, "docs", np.int64), _unpack(table, "at", np.int32))])
         values = np.concatenate(_unpack(table, "found", np.int64)).reshape(-1, width)
         order = np.lexsort((docs[:, 1], docs[:, 0]))
         docs, values = docs[order], values[order]
