@@ -36,6 +36,10 @@ _BAND_WEIGHTS = _rng.integers(1, 2**63, (BANDS, BAND_VALUES), dtype=np.uint64) |
 SKETCH_WORDS = 2 * PERMUTATIONS // 64
 MAX_SKETCH_DISTANCE = 52
 
+# A bitmap flips one of 1,024 bits for each shingle. The bits in which two bitmaps differ are
+# never more than the shingles in which their sets differ, so ruling out pairs by them loses none.
+BITMAP_WORDS = 16
+
 
 def shingle_sets(texts, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text: runs of ``size`` words, or all its words if fewer."""
@@ -61,6 +65,16 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out.T
 
 
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of ``BITMAP_WORDS`` 64-bit words for each set: the parity of its shingles on each bit."""
+    bits = 64 * BITMAP_WORDS
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = (np.concatenate(sets) >> np.uint64(20)).astype(np.int64) % bits
+    flips = np.zeros(len(sets) * bits, np.uint8)
+    np.add.at(flips, owner * bits + place, 1)
+    return np.packbits(flips.reshape(len(sets), bits) & 1, axis=1).view(np.uint64)
+
+
 def _describe(size: int):
     def prepare():
         def compute(texts):
@@ -69,7 +83,7 @@ def _describe(size: int):
             full = np.flatnonzero(n)
             set_id = np.zeros((len(sets), 2), np.uint64)
             bands = np.zeros((len(sets), BANDS), np.uint64)
-            sketch = np.zeros((len(sets), SKETCH_WORDS), np.uint64)
+            sketch = np.zeros((len(sets), SKETCH_WORDS + BITMAP_WORDS), np.uint64)
             if len(full):
                 filled = [sets[i] for i in full]
                 at = np.concatenate([[0], np.cumsum(n[full])[:-1]])
@@ -81,7 +95,7 @@ def _describe(size: int):
                 bands[full] = mix((banded * _BAND_WEIGHTS).sum(axis=2, dtype=np.uint64))
                 # A high bit of the mixed value: the two ends' own high bits hardly vary.
                 bits = (mix(sig.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(np.uint8)
-                sketch[full] = np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64)
+                sketch[full] = np.hstack([np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64), bitmaps(filled)])
             lists = lambda a: pa.FixedSizeListArray.from_arrays(pa.array(a.view(np.int64).ravel()), a.shape[1])
             return [pa.array(n), *(pa.array(set_id.view(np.int64)[:, i]) for i in (0, 1)),
                     lists(bands).cast(pa.list_(pa.int64())), lists(sketch).cast(pa.list_(pa.int64()))]
@@ -131,7 +145,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     Documents with equal sets meet first and go on as one. In each bucket of a band, every
     set is compared with the bucket's smallest; what that links is one group already, and
     only sets of different groups are compared with each other, through their sketches and
-    then their full texts. So a group of any number of copies costs work in proportion to
+    bitmaps and then their full texts. So a group of any number of copies costs work in proportion to
     its size, and no bucket is cut short.
     """
     root = new_output_dir(docs.sparkSession, "neardup")
@@ -145,7 +159,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     distinct = described.where("n > 0 and id is not null").groupBy("h1", "h2").agg(
         F.min_by(F.struct("id", "text_hash", "n", "bands", "sketch"), F.struct("id", "text_hash")).alias("s"))
     sets = materialize(distinct.select("h1", "h2", F.monotonically_increasing_id().alias("set_no"), "s.*"), f"{root}/sets")
-    about = sets.select("set_no", "n", *(F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH_WORDS)))
+    about = sets.select("set_no", "n", *(F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH_WORDS + BITMAP_WORDS)))
 
     entries = sets.select("set_no", F.posexplode("bands").alias("band", "value")) \
         .select("set_no", F.xxhash64("band", "value").alias("bucket"))
@@ -208,6 +222,8 @@ def _named(df: DataFrame, side: str) -> DataFrame:
 
 def _likely(percent: int) -> Column:
     """Whether two described sets can reach the similarity, by their sizes and sketches."""
-    differing = sum((F.bit_count(F.col(f"a_k{i}").bitwiseXOR(F.col(f"b_k{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    differing = lambda lo, hi: sum((F.bit_count(F.col(f"a_k{i}").bitwiseXOR(F.col(f"b_k{i}"))) for i in range(lo, hi)), F.lit(0))
     sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
-    return sizes & (differing <= MAX_SKETCH_DISTANCE)
+    # Sets that reach the similarity differ in at most this part of both their shingles.
+    apart = (100 + percent) * differing(SKETCH_WORDS, SKETCH_WORDS + BITMAP_WORDS)
+    return sizes & (differing(0, SKETCH_WORDS) <= MAX_SKETCH_DISTANCE) & (apart <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
