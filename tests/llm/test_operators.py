@@ -220,3 +220,14 @@ def test_empty_tables(spark, docs):
     assert url_filter.judge_urls(pages, spark.createDataFrame([], "host string, path string, verdict string")).count() == 0
     vectors = spark.createDataFrame([], "vec_id bigint, vector array<bigint>")
     assert vector_search.top_k(vectors, F.lit(True), 5).count() == 0
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 900, 20_000):
+        first = rng.integers(0, 2**63, size, dtype=np.uint64)
+        second = np.concatenate([first[size // 5:], rng.integers(0, 2**63, size // 7, dtype=np.uint64)])
+        a, b = neardup.bitmaps([np.unique(first), np.unique(second)])
+        differing = sum(int(x).bit_count() for x in a ^ b)
+        assert differing <= len(np.setxor1d(first, second))
+        assert differing > 0 or size == 1
