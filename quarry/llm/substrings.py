@@ -318,11 +318,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     anchors = materialize(anchors, f"{root}/anchors")
 
     expected = anchors.agg(F.sum(F.octet_length("found"))).first()[0] or 0
-    touched = materialize(anchors.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text"), f"{root}/touched")
+    touched = anchors.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text")
     stretches = touched.mapInArrow(_send_stretches(expected // 8 * 20 // SHARD_WORDS + 1, window), _STRETCHES)
     spans = stretches.groupBy("shard").applyInArrow(_repeated_spans(parts, window), _FOUND) \
         .groupBy("part").applyInArrow(_per_document(2), _DOCUMENT)
-    cut = spans.join(touched.select("doc", "row_hash", "text"), ["doc", "row_hash"]).select("doc", "row_hash", "found", "text") \
+    cut = spans.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text") \
         .mapInArrow(_without_spans, "doc long, row_hash long, n_removed long, kept_sha256 string").dropDuplicates(["doc", "row_hash"]) \
         .withColumnRenamed("kept_sha256", "cut_sha256")
     return plain.join(cut, ["doc", "row_hash"], "left").select(
