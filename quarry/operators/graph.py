@@ -98,12 +98,8 @@ def triangles(pairs: DataFrame, deg: DataFrame | None = None) -> DataFrame:
     return wedges.join(closing, ["x", "z"]).select("x", "y", "z")
 
 
-def mutual_friends(edges: DataFrame) -> DataFrame:
-    """For every friend pair, the ids both members list.
-
-    Output ``user_a, user_b, mutual_friends`` (ascending, without the pair itself) and
-    ``mutual_count``; pairs with no shared id keep an empty list and 0. A shared id need
-    not list either member back.
+def _pairs_and_shared(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All friend pairs, and ``user_a, user_b, m`` for every id ``m`` that both ends list.
 
     Each pair is probed from the end with the shorter listing (ties by id): that end's
     listings are joined to the pair, then kept when the other end lists the same id.
@@ -130,7 +126,10 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     # A hub's long listing is the hot side here: its few probing pairs are broadcast.
     candidates = split_skewed_join(listed, probes, "probe", hot=hubs).where(F.col("m") != F.col("other"))
     confirm = edges.select(F.col("user_id").alias("other"), F.col("friend_id").alias("m"))
-    shared = candidates.join(confirm, ["other", "m"], "left_semi")
+    return pairs, candidates.join(confirm, ["other", "m"], "left_semi").select("user_a", "user_b", "m")
+
+
+def _with_lists(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     lists = shared.groupBy("user_a", "user_b").agg(
         F.array_sort(F.collect_list("m")).alias("mutual_friends")
     )
@@ -141,6 +140,41 @@ def mutual_friends(edges: DataFrame) -> DataFrame:
     )
 
 
+def mutual_friends(edges: DataFrame) -> DataFrame:
+    """For every friend pair, the ids both members list.
+
+    Output ``user_a, user_b, mutual_friends`` (ascending, without the pair itself) and
+    ``mutual_count``; pairs with no shared id keep an empty list and 0. A shared id need
+    not list either member back.
+    """
+    return _with_lists(*_pairs_and_shared(edges))
+
+
+def mutual_counts(edges: DataFrame) -> DataFrame:
+    """``user_a, user_b, mutual_count`` for every friend pair, without building the lists."""
+    pairs, shared = _pairs_and_shared(edges)
+    counts = shared.groupBy("user_a", "user_b").agg(F.count(F.lit(1)).alias("c"))
+    return pairs.join(counts, ["user_a", "user_b"], "left").select(
+        "user_a", "user_b", F.coalesce("c", F.lit(0)).cast("bigint").alias("mutual_count")
+    )
+
+
+def lists_of_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``mutual_friends`` for a few friend pairs ``user_a, user_b``.
+
+    The pairs are broadcast if few enough, so one pass over the listings finds what both
+    ends list.
+    """
+    pairs = pairs.select("user_a", "user_b")
+    ends = pairs.select("user_a", "user_b", F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    both = (
+        edges.join(broadcast_if_small(ends), "user_id")
+        .where((F.col("friend_id") != F.col("user_a")) & (F.col("friend_id") != F.col("user_b")))
+        .groupBy("user_a", "user_b", F.col("friend_id").alias("m")).agg(F.count(F.lit(1)).alias("c"))
+    )
+    return _with_lists(pairs, both.where(F.col("c") == 2))
+
+
 def top_pairs(mutual: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pairs with the most mutual friends, ties by ``user_a`` then ``user_b``.
 

@@ -95,8 +95,10 @@ def mutual_line() -> F.Column:
 def top_pairs_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     """The k pairs with the most mutual friends, also written as text lines in rank order."""
     out = _out(spark, out, "top_pairs")
-    mutual = graph.mutual_friends(parsed_edges(spark, folder, out))
-    top = materialize(graph.top_pairs(mutual, k), f"{out}/table")
+    edges = parsed_edges(spark, folder, out)
+    # Counts settle the order; only the chosen pairs need their lists.
+    chosen = materialize(graph.top_pairs(graph.mutual_counts(edges), k), f"{out}/chosen")
+    top = materialize(graph.top_pairs(graph.lists_of_pairs(edges, chosen), k), f"{out}/table")
     line = F.concat_ws(
         "\t", F.col("rank").cast("string"),
         F.concat(F.col("user_a").cast("string"), F.lit(","), F.col("user_b").cast("string")),
@@ -119,9 +121,12 @@ def profile_report_job(spark: SparkSession, folder: str, out: str | None = None,
     """Top k pairs with both members' profiles, written as one ordered text file."""
     out = _out(spark, out, "pairs_report")
     top = materialize(
-        graph.top_pairs(graph.mutual_friends(parsed_edges(spark, folder, out)), k), f"{out}/top"
+        graph.top_pairs(graph.mutual_counts(parsed_edges(spark, folder, out)), k), f"{out}/top"
     )
-    profiles, _ = parse_profiles(read_table(spark, folder, "user_profiles"))
+    # At most two members a pair: a literal filter that the scan of the profiles applies.
+    members = {member for row in top.collect() for member in (row["user_a"], row["user_b"])}
+    stored = read_table(spark, folder, "user_profiles").where(F.col("user_id").isin(sorted(members)))
+    profiles, _ = parse_profiles(stored)
     report = materialize(graph.with_profiles(top, profiles), f"{out}/table")
     write_report(report, f"{out}/report", "line", ["rank"])
     return report
