@@ -140,6 +140,9 @@ def genre_averages(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 _HALF_STEPS = [x / 2 for x in range(1, 11)]
 
+# Copies of one repeated row that are written out at a time.
+REPEAT_RUN = 10_000
+
 
 def rating_checks(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Load checks on the three tables.
@@ -160,9 +163,10 @@ def rating_checks(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> tup
         # Copies beyond the first of identical rows, found by counting (partially
         # aggregated, so a row repeated millions of times is still cheap).
         counts = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
-        return counts.select(
-            *df.columns, F.explode(F.array_repeat(F.lit(1), (F.col("_c") - 1).cast("int"))).alias("_x")
-        ).drop("_x")
+        # Copies are written out in short runs, so no array grows with their number.
+        runs = counts.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_c") - 1, F.lit(REPEAT_RUN))))
+        run = F.least(F.col("_c") - F.col("_from"), F.lit(REPEAT_RUN)).cast("int")
+        return runs.select(*df.columns, F.explode(F.array_repeat(F.lit(1), run)).alias("_x")).drop("_x")
 
     r = ratings.join(known, "movie_id", "left")
     bad_r = r.select(
