@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import component_labels
 from quarry.llm.texts import NOT_SPACE, Texts, as_texts, mix, shingle_hashes, slices, split_words, with_text_results
+from quarry.operators.joins import split_skewed_join
 from quarry.session import materialize, new_output_dir
 
 # 40 bands of 8 values: two texts with similarity 0.8 miss every band with a chance of
@@ -194,8 +195,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     joined = sets.select("h1", "h2", "set_no", "id").join(group_of("set_no", "c"), "set_no", "left") \
         .select("h1", "h2", "id", F.coalesce("c", "set_no").alias("c"))
+    joined = materialize(joined, f"{root}/joined")
     names = joined.groupBy("c").agg(F.min("id").alias("component_id"))
-    groups = joined.join(names, "c").select("h1", "h2", "component_id")
+    groups = split_skewed_join(joined, names, "c").select("h1", "h2", "component_id")
     found = described.select("id", "n", "h1", "h2", "text_hash").join(groups, ["h1", "h2"], "left")
     group = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
