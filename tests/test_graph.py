@@ -171,3 +171,12 @@ def test_components_on_a_long_chain_with_shuffled_ids(spark):
     got = {r["user_id"]: (r["component_id"], r["component_size"])
            for r in graph.connected_components(pairs).collect()}
     assert got == {**{i: (0, 300) for i in range(300)}, 1000: (1000, 2), 1001: (1000, 2)}
+
+
+def test_counts_and_chosen_lists_equal_the_full_table(spark):
+    edges, _ = parse_friend_lists(lines_df(spark))
+    full = {(r["user_a"], r["user_b"]): (r["mutual_friends"], r["mutual_count"]) for r in graph.mutual_friends(edges).collect()}
+    counts = graph.mutual_counts(edges)
+    assert {(r["user_a"], r["user_b"]): r["mutual_count"] for r in counts.collect()} == {p: c for p, (_, c) in full.items()}
+    lists = graph.lists_of_pairs(edges, counts)
+    assert {(r["user_a"], r["user_b"]): (r["mutual_friends"], r["mutual_count"]) for r in lists.collect()} == full

@@ -74,3 +74,12 @@ def test_checks_count_every_rule(spark):
         ("ratings", "unknown_movie"): 1, ("ratings", "repeated_row"): 2, ("tags", "unknown_movie"): 1,
         ("tags", "repeated_row"): 1, ("tags", "blank_tag"): 2,
     }
+
+
+def test_checks_write_out_every_copy_of_a_repeated_row(spark, monkeypatch):
+    monkeypatch.setattr(R, "REPEAT_RUN", 3)
+    movies = spark.createDataFrame([(1, "A", "x")], "movie_id bigint, title string, genres string")
+    tags = spark.createDataFrame([], "user_id bigint, movie_id bigint, tag string")
+    for copies in (1, 2, 3, 4, 5, 7, 8):
+        ratings = spark.createDataFrame([(1, 1, 4.0)] * copies, "user_id bigint, movie_id bigint, rating double")
+        assert R.rating_checks(movies, ratings, tags)[1].count() == copies - 1
