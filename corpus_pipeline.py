@@ -38,8 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Sources weigh alike, so the half of the run beyond the first pass evens them out.
     """
     weights = docs.select("source").distinct().select("source", F.lit(1.0).alias("weight_start"), F.lit(1.0).alias("weight_end"))
-    plan = mixing.curriculum(docs.select("doc_id", "text", "source"), weights, share=1.5, max_passes=2, min_passes=1.0)
-    return mixing.in_training_order(docs, plan).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
+    plan = mixing.curriculum(whole, weights, share=1.5, max_passes=2, min_passes=1.0)
+    return mixing.in_training_order(plan).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

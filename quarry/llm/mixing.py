@@ -70,8 +70,8 @@ def curriculum(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_pass
 
     A source's documents come in the order of a hash of key and text, so reruns agree. The
     last document of a source is taken in part, so sources meet their targets to the word.
-    Documents without words are taken with 0 words and have no runs. Columns of ``docs``
-    with the names of results are replaced.
+    Documents without words have one run of 0 words if ``min_passes`` is at least 1, else
+    none. Columns of ``docs`` with the names of results are replaced.
     """
     results = ("size", "source_size", "target", "runs", "taken")
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in results]
@@ -101,7 +101,9 @@ def curriculum(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_pass
         taken = F.greatest(F.least(F.round("target").cast("long") - start, F.col("size")), F.lit(0))
         return F.struct(number.cast("int").alias("pass"), taken.alias("taken"), _moment(start).alias("position"))
 
-    taken_runs = F.filter(F.array(*(one_pass(F.lit(i)) for i in range(max_passes))), lambda r: r["taken"] > 0)
+    whole = (F.col("size") == 0) & F.lit(min_passes >= 1)
+    taken_runs = F.filter(F.array(*(one_pass(F.lit(i)) for i in range(max_passes))),
+                          lambda r: (r["taken"] > 0) | (whole & (r["pass"] == 0)))
     placed = placed.withColumn("runs", taken_runs)
     total = F.aggregate("runs", F.lit(0).cast("long"), lambda sum_, r: sum_ + r["taken"])
     return placed.select(*kept, "size", "source_size", "target", "runs", total.alias("taken"))
@@ -119,11 +121,12 @@ def _moment(start: Column) -> Column:
     return F.when(root > 0, 2 * demand / root).otherwise(0.0)
 
 
-def in_training_order(docs: DataFrame, plan: DataFrame, key: str = "doc_id", position: str = "position") -> DataFrame:
-    """``docs`` as the mix takes them: one row per document and pass, range-sorted by position.
+def in_training_order(plan: DataFrame, key: str = "doc_id", position: str = "position") -> DataFrame:
+    """The rows of ``plan`` as the mix takes them: one per document and pass, range-sorted by position.
 
-    ``plan`` is the result of ``curriculum``. Documents it never takes are left out.
+    ``plan`` is the result of ``curriculum``, with all columns of the documents that are
+    wanted here. Documents it never takes are left out.
     """
-    passes = plan.select(F.col(key).alias("_k"), F.explode("runs").alias("_r")).select("_k", "_r.position")
-    joined = docs.join(passes.withColumnRenamed("position", position), F.col(key) == F.col("_k")).drop("_k")
-    return joined.orderBy(position, key)
+    kept = [F.col(f"`{c}`") for c in plan.columns if c not in ("runs", position)]
+    return plan.select(*kept, F.explode("runs").alias("_r")) \
+        .select(*kept, F.col("_r.position").alias(position)).orderBy(position, key)

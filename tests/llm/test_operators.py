@@ -7,11 +7,13 @@ import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import (decontamination, fm_index, language, mixing, neardup, sharding, substrings, toxicity, url_filter,
                         vector_search, warc)
 
@@ -138,10 +140,17 @@ def test_mix_meets_targets_and_repeats(spark, docs):
     for r in by_source:
         assert abs(r.taken - r.target) <= 1 and r.target <= 2 * r["size"]
     assert plan.count() == docs.count() and plan.where("taken > 2 * size").count() == 0
-    order = [r.position for r in mixing.in_training_order(docs, plan).collect()]
+    order = [r.position for r in mixing.in_training_order(plan).collect()]
     assert order == sorted(order) and 0 <= order[0] <= order[-1] <= 1
 
 
+def test_mix_takes_every_document_once_or_twice(spark, docs, corpus):
+    got, there = (Counter(map(tuple, rows)) for rows in (corpus_pipeline.mix_sources(spark, docs, "").collect(), corpus))
+    assert got.keys() == there.keys()
+    assert all(there[row] <= n <= 2 * there[row] for row, n in got.items())
+    assert got.total() > there.total()
+
+
 def test_rebalancing_moves_few_slots(spark, docs, corpus, scratch):
     sizes = np.random.default_rng(4).integers(0, 1000, sharding.SLOTS).astype(float)
     first = sharding.rebalance(np.arange(sharding.SLOTS) % 8, sizes, 8)
