@@ -32,11 +32,6 @@ _SHIFTS = _rng.integers(0, 2**32, PERMUTATIONS, dtype=np.uint64).astype(np.uint3
 _BAND_ORDER = _rng.permutation(2 * PERMUTATIONS)
 _BAND_WEIGHTS = _rng.integers(1, 2**63, (BANDS, BAND_VALUES), dtype=np.uint64) | np.uint64(1)
 
-# Sketches hold one bit of each signature value. At similarity 0.8 about 10 % of the 320
-# bits differ; 52 are 3.7 standard deviations more, which one such pair in 10,000 exceeds.
-SKETCH_WORDS = 2 * PERMUTATIONS // 64
-MAX_SKETCH_DISTANCE = 52
-
 # A bitmap flips one of 1,024 bits for each shingle. The bits in which two bitmaps differ are
 # never more than the shingles in which their sets differ, so ruling out pairs by them loses none.
 BITMAP_WORDS = 16
@@ -84,7 +79,7 @@ def _describe(size: int):
             full = np.flatnonzero(n)
             set_id = np.zeros((len(sets), 2), np.uint64)
             bands = np.zeros((len(sets), BANDS), np.uint64)
-            sketch = np.zeros((len(sets), SKETCH_WORDS + BITMAP_WORDS), np.uint64)
+            bitmap = np.zeros((len(sets), BITMAP_WORDS), np.uint64)
             if len(full):
                 filled = [sets[i] for i in full]
                 at = np.concatenate([[0], np.cumsum(n[full])[:-1]])
@@ -94,12 +89,10 @@ def _describe(size: int):
                 sig = signatures(filled)
                 banded = sig[:, _BAND_ORDER].reshape(len(full), BANDS, BAND_VALUES).astype(np.uint64)
                 bands[full] = mix((banded * _BAND_WEIGHTS).sum(axis=2, dtype=np.uint64))
-                # A high bit of the mixed value: the two ends' own high bits hardly vary.
-                bits = (mix(sig.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)).astype(np.uint8)
-                sketch[full] = np.hstack([np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.uint64), bitmaps(filled)])
+                bitmap[full] = bitmaps(filled)
             lists = lambda a: pa.FixedSizeListArray.from_arrays(pa.array(a.view(np.int64).ravel()), a.shape[1])
             return [pa.array(n), *(pa.array(set_id.view(np.int64)[:, i]) for i in (0, 1)),
-                    lists(bands).cast(pa.list_(pa.int64())), lists(sketch).cast(pa.list_(pa.int64()))]
+                    lists(bands).cast(pa.list_(pa.int64())), lists(bitmap).cast(pa.list_(pa.int64()))]
         return compute
     return prepare
 
@@ -145,22 +138,22 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Documents with equal sets meet first and go on as one. In each bucket of a band, every
     set is compared with the bucket's smallest; what that links is one group already, and
-    only sets of different groups are compared with each other, through their sketches and
-    bitmaps and then their full texts. So a group of any number of copies costs work in proportion to
-    its size, and no bucket is cut short.
+    only sets of different groups are compared with each other, through their bitmaps and then
+    their full texts. So a group of any number of copies costs work in proportion to its size,
+    and no bucket is cut short.
     """
     root = new_output_dir(docs.sparkSession, "neardup")
     own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     own = own.withColumn("text_hash", F.xxhash64("text"))
     described = materialize(
-        with_text_results(own, "text", "n long, h1 long, h2 long, bands array<long>, sketch array<long>",
+        with_text_results(own, "text", "n long, h1 long, h2 long, bands array<long>, bitmap array<long>",
                           _describe(shingle_words), keep=["id", "text_hash"]),
         f"{root}/described")
     # One row per distinct set, with the smallest document that has it.
     distinct = described.where("n > 0 and id is not null").groupBy("h1", "h2").agg(
-        F.min_by(F.struct("id", "text_hash", "n", "bands", "sketch"), F.struct("id", "text_hash")).alias("s"))
+        F.min_by(F.struct("id", "text_hash", "n", "bands", "bitmap"), F.struct("id", "text_hash")).alias("s"))
     sets = materialize(distinct.select("h1", "h2", F.monotonically_increasing_id().alias("set_no"), "s.*"), f"{root}/sets")
-    about = sets.select("set_no", "n", *(F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH_WORDS + BITMAP_WORDS)))
+    about = sets.select("set_no", "n", *(F.col("bitmap")[i].alias(f"k{i}") for i in range(BITMAP_WORDS)))
 
     entries = sets.select("set_no", F.posexplode("bands").alias("band", "value")) \
         .select("set_no", F.xxhash64("band", "value").alias("bucket"))
@@ -223,9 +216,8 @@ def _named(df: DataFrame, side: str) -> DataFrame:
 
 
 def _likely(percent: int) -> Column:
-    """Whether two described sets can reach the similarity, by their sizes and sketches."""
-    differing = lambda lo, hi: sum((F.bit_count(F.col(f"a_k{i}").bitwiseXOR(F.col(f"b_k{i}"))) for i in range(lo, hi)), F.lit(0))
+    """Whether two described sets can reach the similarity, by their sizes and bitmaps."""
+    differing = sum((F.bit_count(F.col(f"a_k{i}").bitwiseXOR(F.col(f"b_k{i}"))) for i in range(BITMAP_WORDS)), F.lit(0))
     sizes = 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
     # Sets that reach the similarity differ in at most this part of both their shingles.
-    apart = (100 + percent) * differing(SKETCH_WORDS, SKETCH_WORDS + BITMAP_WORDS)
-    return sizes & (differing(0, SKETCH_WORDS) <= MAX_SKETCH_DISTANCE) & (apart <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
+    return sizes & ((100 + percent) * differing <= (100 - percent) * (F.col("a_n") + F.col("b_n")))

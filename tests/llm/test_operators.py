@@ -68,6 +68,16 @@ def test_near_duplicates_equal_all_pairs(docs, corpus):
         assert (r.component_id, r.kept) == ((group[r.doc_id], group[r.doc_id] == r.doc_id) if r.doc_id is not None else (None, True))
 
 
+def test_pairs_are_found_at_lower_similarities(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(0, 100, 2):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:156] + [f"x{i}y{j}" for j in range(44)]))]  # 155 of 243 pairs of words
+    got = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), shingle_words=2, percent=60)
+    assert got.where("not kept").count() > 25  # bands alone find two thirds
+
+
 def test_repeated_passages_equal_window_lookup(docs, corpus):
     words = [(i, WORD.findall(t or "")) for i, t, *_ in corpus]
     first = {}
