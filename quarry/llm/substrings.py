@@ -7,8 +7,10 @@ by their anchor; each shard indexes its stretches and streams them through backw
 which yields for every window the smallest document that has it.
 
 Tasks exchange packed arrays, a few rows for megabytes of words. A task settles repeats among
-its own documents at once and passes on each distinct stretch once, so a passage shared by
-any number of documents never gathers in one place.
+its own documents at once and passes on each distinct stretch once. Around a very common
+passage stretches also hold each document's own words and differ; there, the single windows
+are dealt by all their words. So a passage shared by any number of documents never gathers in
+one place.
 """
 
 from __future__ import annotations
@@ -31,13 +33,17 @@ GRAM = 4
 # Anchors and indexed words of one shard, on average.
 SHARD_ANCHORS = 2_000_000
 SHARD_WORDS = 2_000_000
+# An anchor whose stretches have more than this part of a shard's words is a common one.
+COMMON_PART = 8
 # Words of the documents whose findings one task gathers, on average.
 PART_WORDS = 10_000_000
 
-_PACK = "shard long, docs binary, at binary, anchors binary"
+_PACK = "shard long, docs binary, at binary, anchors binary, sizes binary"
 _STRETCHES = "shard long, docs binary, at binary, start binary, length binary, words binary"
 _FOUND = "part long, docs binary, at binary, found binary"
 _DOCUMENT = "doc long, row_hash long, found binary"
+# The part that holds the common anchors.
+_COMMON = -1
 
 
 def _stretches(words, window: int) -> tuple[np.ndarray, ...]:
@@ -113,9 +119,11 @@ def _send_anchors(shards: int, window: int):
         for batch in batches:
             out = []
             for texts, docs, _ in _columns(batch):
-                text, _, _, anchor = _stretches(split_words(texts, NOT_SPACE, lower=False), window)
+                text, start, end, anchor = _stretches(split_words(texts, NOT_SPACE, lower=False), window)
                 order = np.lexsort((text, anchor))
-                text, anchor = text[order], anchor[order]
+                text, anchor, length = text[order], anchor[order], (end - start)[order]
+                begin = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(text)])
+                total = np.add.reduceat(length, begin) if len(begin) else length
                 new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])])[:len(text)]
                 text, anchor = text[new], anchor[new]
                 first = np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(text)]
@@ -123,7 +131,10 @@ def _send_anchors(shards: int, window: int):
                 # Of an anchor in several documents, two speak for it elsewhere.
                 place = np.arange(len(text)) - np.flatnonzero(first)[group]
                 shared = (np.bincount(group)[group] > 1) if len(group) else np.zeros(0, bool)
-                pack = lambda key, own: (key, docs.tobytes(), text[own].astype(np.int32).tobytes(), anchor[own].tobytes())
+                # The first of them tells how many words the anchor's stretches have here.
+                size = np.where(first, total[group], 0)
+                pack = lambda key, own: (key, docs.tobytes(), text[own].astype(np.int32).tobytes(), anchor[own].tobytes(),
+                                         size[own].tobytes() if key >= 0 else bytes(8 * len(own)))
                 asked = np.flatnonzero(place < 2)
                 out += [pack(s, asked[own]) for s, own in _by_shard((anchor[asked] % np.uint64(shards)).astype(np.int64))]
                 if shared.any():
@@ -154,8 +165,14 @@ def _packed(parts: int, docs: np.ndarray, values: np.ndarray) -> pa.Table:
 
 
 def _per_document(width: int):
-    """All that shards found for each document of a part: ``width`` numbers a finding."""
+    """All that shards found for each document of a part: ``width`` numbers a finding.
+
+    Common anchors pass through, without a document.
+    """
     def run(table: pa.Table) -> pa.Table:
+        if table["part"][0].as_py() == _COMMON:
+            return pa.table({"doc": pa.array([None] * len(table), pa.int64()), "row_hash": pa.array([None] * len(table), pa.int64()),
+                             "found": table["found"]})
         docs = np.concatenate([d.reshape(-1, 2)[a] for d, a in zip(_unpack(table, "docs", np.int64), _unpack(table, "at", np.int32))])
         values = np.concatenate(_unpack(table, "found", np.int64)).reshape(-1, width)
         order = np.lexsort((docs[:, 1], docs[:, 0]))
@@ -167,23 +184,38 @@ def _per_document(width: int):
     return run
 
 
-def _repeated_anchors(parts: int):
-    """The anchors of a shard that occur in several documents, for each of these."""
+def _repeated_anchors(parts: int, common: int):
+    """The anchors of a shard that occur in several documents, for each of these.
+
+    Those whose stretches have more than ``common`` words also come in a part of their own,
+    with that number.
+    """
     def run(table: pa.Table) -> pa.Table:
         at = _unpack(table, "at", np.int32)
         docs = np.concatenate([np.frombuffer(d, np.int64).reshape(-1, 2)[a] for d, a in zip(table["docs"].to_pylist(), at)])
         anchor = np.concatenate(_unpack(table, "anchors", np.uint64))
+        size = np.concatenate(_unpack(table, "sizes", np.int64))
         order = np.argsort(anchor, kind="stable")
-        docs, anchor = docs[order], anchor[order]
+        docs, anchor, size = docs[order], anchor[order], size[order]
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         several = np.minimum.reduceat(docs[:, 0], first) < np.maximum.reduceat(docs[:, 0], first)
         keep = np.repeat(several, np.diff(np.append(first, len(anchor))))
-        return _packed(parts, docs[keep], anchor[keep])
+        found = _packed(parts, docs[keep], anchor[keep])
+        total = np.add.reduceat(size, first)
+        large = total > common
+        if not large.any():
+            return found
+        pairs = np.column_stack([anchor[first][large].view(np.int64), total[large]])
+        return pa.concat_tables([found, pa.Table.from_batches([_rows([(_COMMON, b"", b"", pairs.tobytes())], _FOUND)])])
     return run
 
 
-def _send_stretches(shards: int, window: int):
-    """Pack the stretches of repeated anchors by shard, each distinct one once."""
+def _send_stretches(shards: int, window: int, common: np.ndarray):
+    """Pack the stretches of repeated anchors by shard, each distinct one once.
+
+    Stretches of the sorted ``common`` anchors are cut into single windows, and these go to
+    shards by the hash of their words instead of their anchor's.
+    """
     def run(batches):
         for batch in batches:
             out = []
@@ -200,6 +232,16 @@ def _send_stretches(shards: int, window: int):
                 inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                 content = words.hash[np.repeat(start, length) + inner]
                 whole = np.add.reduceat(mix(content + mix(inner.astype(np.uint64))), np.cumsum(length) - length)
+                route = anchor
+                cut = np.isin(anchor, common)
+                if cut.any():
+                    windows = length[cut] - window + 1
+                    each = np.repeat(start[cut] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
+                    hashes = shingle_hashes(words.hash, window)[each]
+                    text = np.concatenate([text[~cut], np.repeat(text[cut], windows)])
+                    start = np.concatenate([start[~cut], each])
+                    length = np.concatenate([length[~cut], np.full(len(each), window)])
+                    whole, route = np.concatenate([whole[~cut], hashes]), np.concatenate([anchor[~cut], hashes])
                 # The smallest document speaks for a stretch; it is repeated in the larger ones.
                 number = docs[text, 0]
                 order = np.lexsort((number, whole))
@@ -209,17 +251,16 @@ def _send_stretches(shards: int, window: int):
                 sent = np.zeros(len(order), bool)
                 sent[order[new]] = True
                 offset = start - words.first[text]
-                at = np.cumsum(length) - length
 
                 def pack(key, own, with_words=True):
                     taken = np.arange(length[own].sum()) - np.repeat(np.cumsum(length[own]) - length[own], length[own])
-                    data = content[np.repeat(at[own], length[own]) + taken].astype(np.uint32).tobytes() if with_words else b""
+                    data = words.hash[np.repeat(start[own], length[own]) + taken].astype(np.uint32).tobytes() if with_words else b""
                     return (key, docs.tobytes(), text[own].astype(np.int32).tobytes(), offset[own].astype(np.int32).tobytes(),
                             length[own].astype(np.int32).tobytes(), data)
 
                 # An equal stretch of the same document waits for the same answer.
                 asked = np.flatnonzero(sent | (number == least))
-                out += [pack(s, asked[own]) for s, own in _by_shard((anchor[asked] % np.uint64(shards)).astype(np.int64))]
+                out += [pack(s, asked[own]) for s, own in _by_shard((route[asked] % np.uint64(shards)).astype(np.int64))]
                 settled = np.flatnonzero(number > least)
                 if len(settled):
                     out.append(pack(_local(docs), settled, with_words=False))
@@ -313,13 +354,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     total = plain.agg(F.sum("n_words")).first()[0] or 0
     parts = total // PART_WORDS + 1
     packs = named.mapInArrow(_send_anchors(total // (5 * SHARD_ANCHORS) + 1, window), _PACK)
-    anchors = packs.groupBy("shard").applyInArrow(_repeated_anchors(parts), _FOUND) \
+    anchors = packs.groupBy("shard").applyInArrow(_repeated_anchors(parts, SHARD_WORDS // COMMON_PART), _FOUND) \
         .groupBy("part").applyInArrow(_per_document(1), _DOCUMENT)
     anchors = materialize(anchors, f"{root}/anchors")
 
-    expected = anchors.agg(F.sum(F.octet_length("found"))).first()[0] or 0
+    # Few: each has a good part of a shard's words.
+    common = [np.frombuffer(r.found, np.int64).reshape(-1, 2) for r in anchors.where("doc is null").select("found").collect()]
+    common = np.concatenate([np.zeros((0, 2), np.int64), *common])
+    # Stretches have about 20 words, and their single windows together five times as many.
+    expected = (anchors.where("doc is not null").agg(F.sum(F.octet_length("found"))).first()[0] or 0) // 8 * 20 \
+        + 5 * int(common[:, 1].sum())
+    common = np.sort(common[:, 0].copy().view(np.uint64))
     touched = anchors.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text")
-    stretches = touched.mapInArrow(_send_stretches(expected // 8 * 20 // SHARD_WORDS + 1, window), _STRETCHES)
+    stretches = touched.mapInArrow(_send_stretches(expected // SHARD_WORDS + 1, window, common), _STRETCHES)
     spans = stretches.groupBy("shard").applyInArrow(_repeated_spans(parts, window), _FOUND) \
         .groupBy("part").applyInArrow(_per_document(2), _DOCUMENT)
     cut = spans.join(named, ["doc", "row_hash"]).select("doc", "row_hash", "found", "text") \

@@ -94,6 +94,29 @@ def test_repeated_passages_equal_window_lookup(docs, corpus):
     assert sorted(map(tuple, substrings.remove_repeats(docs).collect()), key=_key) == sorted(want, key=_key)
 
 
+def test_a_common_footer_fills_no_task(spark, docs, corpus, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 2000)
+    index = substrings._repeated_spans
+
+    def limited(*args):
+        run = index(*args)
+
+        def checked(table):
+            words = sum(map(len, table["words"].to_pylist())) // 4
+            assert words < 6000, f"{words} words in one task"
+            return run(table)
+        return checked
+
+    monkeypatch.setattr(substrings, "_repeated_spans", limited)
+    footer = " ".join(f"f{i}" for i in range(20))
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20)) + " " + footer + f" end{i} of{i} page{i}") for i in range(1500)]
+    got = substrings.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {i: 20 * (i > 0) for i in range(1500)}
+    monkeypatch.setattr(substrings, "_repeated_spans", index)
+    monkeypatch.setattr(substrings, "SHARD_WORDS", 100)  # nearly every repeated anchor is a common one
+    test_repeated_passages_equal_window_lookup(docs, corpus)
+
+
 @pytest.mark.parametrize("most", [60, 500_000])
 def test_benchmark_passages_equal_window_lookup(spark, docs, corpus, most):
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
