@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.llm import decontamination, jobs, mixing, neardup, sharding, toxicity
 from quarry.session import materialize, new_output_dir, read_table
@@ -35,17 +36,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in training order: all once, and those of smaller sources up to twice.
 
-    Sources weigh alike, so the half of the run beyond the first pass evens them out.
+    Over the whole run sources weigh alike, so the half beyond the first pass evens them
+    out. Those with short documents weigh most at the start, those with long ones at the end.
     """
-    weights = docs.select("source").distinct().select("source", F.lit(1.0).alias("weight_start"), F.lit(1.0).alias("weight_end"))
+    lengths = docs.groupBy("source").agg(F.avg(F.octet_length("text")).alias("length"))
+    rank = F.percent_rank().over(Window.orderBy("length", "source"))
+    weights = lengths.select("source", (1.5 - rank).alias("weight_start"), (0.5 + rank).alias("weight_end"))
     whole = docs.select("doc_id", "text", "source", F.struct("*").alias("document"))
     plan = mixing.curriculum(whole, weights, share=1.5, max_passes=2, min_passes=1.0)
     return mixing.in_training_order(plan).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard, of eight with near equal sizes, and their place in it."""
-    return sharding.shard_records(docs, jobs.SHARDS)
+    """Documents with their shard, of eight with near equal sizes, and their place in it.
+
+    ``docs`` is read from Parquet files, and each shard keeps the order they have there.
+    """
+    return sharding.shard_records(docs, jobs.SHARDS, order=sharding.stored_order())
 
 
 STAGES = [

@@ -8,7 +8,7 @@ as even sizes need, and only their records move.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -16,6 +16,9 @@ from quarry.session import new_output_dir
 
 SLOTS = 8192
 
+# Rows of a stored file that are numbered together.
+PART_ROWS = 100_000
+
 
 def rebalance(shards: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     """Move slots between ``count`` shards until no single move makes sizes more even.
@@ -56,7 +59,8 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> tu
 
 
 def shard_records(records: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
-                  folder: str | None = None, store_text: bool = True) -> DataFrame:
+                  folder: str | None = None, store_text: bool = True,
+                  order: tuple[Column, Column] | None = None) -> DataFrame:
     """``records`` with ``size``, ``virtual_slot``, ``shard`` and ``place``, sizes near equal.
 
     ``size`` is the text's UTF-8 bytes plus 1 for its line end; null has no bytes. Records
@@ -66,6 +70,9 @@ def shard_records(records: DataFrame, shards: int, key: str = "doc_id", text: st
     equal in key and text share a slot, and null keys are keys like others. Columns of
     ``records`` with the names of results are replaced. Without ``store_text`` the text is
     left out, and only the other columns move between tasks.
+
+    ``place`` follows slots and keys, or ``order``: a part and a row in that part, neither
+    null. What a shard has of one part is numbered in one task. See ``stored_order``.
     """
     spark = records.sparkSession
     results = ("size", "virtual_slot", "shard", "place")
@@ -73,7 +80,8 @@ def shard_records(records: DataFrame, shards: int, key: str = "doc_id", text: st
     size = F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + 1
     slotted = records.select(*kept, size.alias("size"),
                              F.xxhash64(text).alias("_text"),
-                             F.pmod(F.xxhash64(key, text), F.lit(SLOTS)).cast("int").alias("virtual_slot"))
+                             F.pmod(F.xxhash64(key, text), F.lit(SLOTS)).cast("int").alias("virtual_slot"),
+                             *(c.alias(name) for c, name in zip(order or (), ("_part", "_row"))))
     totals = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect()
     sizes, counts = np.zeros(SLOTS), np.zeros(SLOTS, np.int64)
     for r in totals:  # one row per slot
@@ -91,12 +99,29 @@ def shard_records(records: DataFrame, shards: int, key: str = "doc_id", text: st
         first[own] = np.cumsum(counts[own]) - counts[own]
     places = spark.createDataFrame([(s, int(after[s]), int(first[s])) for s in range(SLOTS)],
                                    "virtual_slot int, shard int, first long")
+    if order:
+        own = slotted.join(F.broadcast(places.drop("first")), "virtual_slot")
+        earlier = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = own.groupBy("shard", "_part").agg(F.count("*").alias("n")) \
+            .select("shard", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
+        return own.withColumn("place", F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_row")) - 1) \
+            .join(parts, ["shard", "_part"]) \
+            .select(*kept, "size", "virtual_slot", "shard", (F.col("place") + F.col("first")).alias("place"))
     within = Window.partitionBy("virtual_slot").orderBy(key, "_text")
     return slotted.withColumn("place", F.row_number().over(within) - 1) \
         .join(F.broadcast(places), "virtual_slot") \
         .select(*kept, "size", "virtual_slot", "shard", (F.col("place") + F.col("first")).alias("place"))
 
 
+def stored_order() -> tuple[Column, Column]:
+    """The order in which a table read from Parquet files was written, for ``shard_records``.
+
+    Files count up in their names, where a longer number is a larger one.
+    """
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    return F.struct(F.length(name), name, F.floor(row / PART_ROWS)), row
+
+
 def _has_map(spark: SparkSession, folder: str) -> bool:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)

@@ -184,6 +184,21 @@ def test_mix_takes_every_document_once_or_twice(spark, docs, corpus):
     assert got.total() > there.total()
 
 
+def test_shards_keep_the_order_of_a_changing_mix(spark, scratch):
+    rows = [(i, f"text {i}" + " more" * (i % 2 * 20 + i % 7), "short" if i % 2 == 0 else "long") for i in range(600)]
+    mix = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, "doc_id bigint, text string, source string"), "")
+    order = [r.doc_id for r in mix.collect()]
+    early = order[:len(order) // 4]
+    first_pass = lambda ids, odd: len({i for i in ids if i % 2 == odd})
+    assert first_pass(early, 0) > 1.5 * first_pass(early, 1)
+    mix.write.option("maxRecordsPerFile", 50).parquet(f"{scratch}/mix")
+    placed = corpus_pipeline.assign_shards(spark, spark.read.parquet(f"{scratch}/mix"), "").collect()
+    shard = {r.doc_id: r.shard for r in placed}
+    for s in range(8):
+        own = sorted((r.place, r.doc_id) for r in placed if r.shard == s)
+        assert own == list(enumerate(i for i in order if shard[i] == s))
+
+
 def test_rebalancing_moves_few_slots(spark, docs, corpus, scratch):
     sizes = np.random.default_rng(4).integers(0, 1000, sharding.SLOTS).astype(float)
     first = sharding.rebalance(np.arange(sharding.SLOTS) % 8, sizes, 8)
