@@ -124,24 +124,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, size: int) -> D
     return both.mapInArrow(_similar(percent, size), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``key, n_shingles, component_id, kept, text_hash``: the near-duplicate group of every document.
-
-    Two documents are linked when their sets of ``shingle_words``-word shingles (ASCII
-    letters lower-cased) have a Jaccard similarity of at least ``percent`` / 100; groups
-    are what links connect, named by their smallest key, whose document is kept. A text
-    with fewer words is one shingle; a text without words, or null, has none and is alone.
-    ``key`` is an integer. Rows with a null key get a null group and are kept; rows that
-    repeat a key are documents of their own, told apart by ``text_hash``. Other columns are
-    not read.
-
-    Documents with equal sets meet first and go on as one. In each bucket of a band, every
-    set is compared with the bucket's smallest; what that links is one group already, and
-    only sets of different groups are compared with each other, through their bitmaps and then
-    their full texts. So a group of any number of copies costs work in proportion to its size,
-    and no bucket is cut short.
-    """
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with ``first``: whether a row has its group's smallest key and, with it, text hash."""
     root = new_output_dir(docs.sparkSession, "neardup")
     own = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     own = own.withColumn("text_hash", F.xxhash64("text"))
@@ -186,26 +170,49 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     if more.limit(1).count():
         labels = materialize(component_labels(links.union(more)), f"{root}/all-labels")
 
-    joined = sets.select("h1", "h2", "set_no", "id").join(group_of("set_no", "c"), "set_no", "left") \
-        .select("h1", "h2", "id", F.coalesce("c", "set_no").alias("c"))
+    joined = sets.select("h1", "h2", "set_no", "id", "text_hash").join(group_of("set_no", "c"), "set_no", "left") \
+        .select("h1", "h2", "id", "text_hash", F.coalesce("c", "set_no").alias("c"))
     joined = materialize(joined, f"{root}/joined")
-    names = joined.groupBy("c").agg(F.min("id").alias("component_id"))
-    groups = split_skewed_join(joined, names, "c").select("h1", "h2", "component_id")
+    names = joined.groupBy("c").agg(F.min(F.struct("id", "text_hash")).alias("least")) \
+        .select("c", F.col("least.id").alias("component_id"), F.col("least.text_hash").alias("first_hash"))
+    groups = split_skewed_join(joined.drop("text_hash"), names, "c").select("h1", "h2", "component_id", "first_hash")
     found = described.select("id", "n", "h1", "h2", "text_hash").join(groups, ["h1", "h2"], "left")
     group = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(key), F.col("n").alias("n_shingles"),
                         F.when(F.col("id").isNotNull(), group).alias("component_id"),
-                        F.coalesce(F.col("id") == group, F.lit(True)).alias("kept"), "text_hash")
+                        F.coalesce(F.col("id") == group, F.lit(True)).alias("kept"), "text_hash",
+                        F.coalesce((F.col("id") == group) & (F.col("text_hash") == F.col("first_hash")), F.lit(True)).alias("first"))
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                    shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``key, n_shingles, component_id, kept, text_hash``: the near-duplicate group of every document.
+
+    Two documents are linked when their sets of ``shingle_words``-word shingles (ASCII
+    letters lower-cased) have a Jaccard similarity of at least ``percent`` / 100; groups
+    are what links connect, named by their smallest key, whose document is kept. A text
+    with fewer words is one shingle; a text without words, or null, has none and is alone.
+    ``key`` is an integer. Rows with a null key get a null group and are kept; rows that
+    repeat a key are documents of their own, told apart by ``text_hash``. Other columns are
+    not read.
+
+    Documents with equal sets meet first and go on as one. In each bucket of a band, every
+    set is compared with the bucket's smallest; what that links is one group already, and
+    only sets of different groups are compared with each other, through their bitmaps and then
+    their full texts. So a group of any number of copies costs work in proportion to its size,
+    and no bucket is cut short.
+    """
+    return _grouped(docs, key, text, shingle_words, percent).drop("first")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest key.
 
-    Of rows that are equal in key and text, one stays. See ``near_duplicates`` for the rest.
+    Where rows of a group share that key, the smallest ``text_hash`` decides. Of rows that
+    are equal in key and text, one stays. See ``near_duplicates`` for the rest.
     """
-    groups = near_duplicates(docs, key, text, shingle_words, percent)
-    dropped = groups.where("not kept").select(F.col(key).alias("_k"), F.col("text_hash").alias("_h")).distinct()
+    groups = _grouped(docs, key, text, shingle_words, percent)
+    dropped = groups.where("not first").select(F.col(key).alias("_k"), F.col("text_hash").alias("_h")).distinct()
     hashed = docs.withColumn("_text_hash", F.xxhash64(F.col(text).cast("string")))
     stay = hashed.join(dropped, (F.col(key) == F.col("_k")) & (F.col("_text_hash") == F.col("_h")), "left_anti")
     return stay.dropDuplicates([key, "_text_hash"]).drop("_text_hash")

@@ -78,6 +78,13 @@ def test_pairs_are_found_at_lower_similarities(spark):
     assert got.where("not kept").count() > 25  # bands alone find two thirds
 
 
+def test_near_copies_under_one_key_leave_one_row(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words)), (1, " ".join([*words, "again"])), (2, " ".join(["so", *words])), (1, "another text"), (3, None), (3, "")]
+    left = neardup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, len((r.text or "").split()) >= 100) for r in left) == [(1, False), (1, True), (3, False), (3, False)]
+
+
 def test_repeated_passages_equal_window_lookup(docs, corpus):
     words = [(i, WORD.findall(t or "")) for i, t, *_ in corpus]
     first = {}
