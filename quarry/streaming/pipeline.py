@@ -24,6 +24,12 @@ from quarry.sources.posts import POST_LINE_SCHEMA, POST_SCHEMA, parse_post_lines
 DEFAULT_TRIGGER = {"processingTime": "4 seconds"}
 DEFAULT_INDEX = "posts"
 
+# The fields of an indexed document.
+DOCUMENT = "timestamp string, coordinates string, tweet string, sentiment string"
+
+# Equal lines of a file that are written out at a time.
+EQUAL_LINES = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """A stream path for table ``name``, stored as one file or as a folder of part files.
@@ -147,6 +153,56 @@ def index_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str,
     return _start(lines, checkpoint, trigger, foreachBatch=write)
 
 
+def land_lines(posts: DataFrame, gazetteer: DataFrame, landing: str, checkpoint: str,
+               terms: Iterable[str], trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """The producer for a consumer that reads text alone: ``lat@lon#text`` lines under ``landing``.
+
+    Spark's file sink logs which files each batch has committed, and a line stream over
+    ``landing`` reads that log. So files of a batch that failed and ran again are never read
+    twice, although their names change.
+    """
+    located = P.geocode(P.track(posts, terms), gazetteer)
+    return _start(P.to_lines(P.clean_text(located)).select("value"), checkpoint, trigger,
+                  format="text", outputMode="append", option=("path", landing))
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """``file, value`` lines as ``line_id, value``, with an id that is the same at every reading.
+
+    Lines carry no key, and their place in a file is not known to a stream. Equal lines of a
+    file are interchangeable, though, so the file, the text and a running number among its
+    equals name a line. Equal lines are counted and written out again, in short runs, so that
+    no task has to number them all.
+    """
+    counts = lines.groupBy("file", "value").agg(F.count(F.lit(1)).alias("n"))
+    runs = counts.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(EQUAL_LINES))))
+    last = F.least(F.col("first") + EQUAL_LINES, F.col("n")) - 1
+    numbered = runs.select("file", "value", F.explode(F.sequence("first", last)).alias("number"))
+    return numbered.select(F.concat_ws("-", F.sha2(F.concat_ws("\n", "file", "value"), 256), "number").alias("line_id"), "value")
+
+
+def index_feed_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str, checkpoint: str,
+                     index: str = DEFAULT_INDEX, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
+    """The consumer of a text feed: one indexed document for each well-formed line.
+
+    ``lines`` is a stream of text files with their ``value`` alone. ``timestamp`` is the time
+    at which the line was processed. Malformed lines go to ``quarantine`` and the stream goes
+    on. A batch that runs again writes the same ids into the same folders.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = with_line_ids(batch).persist()
+        try:
+            parsed, malformed = parse_post_lines(batch)
+            malformed.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+            docs = P.to_documents(P.label_sentiment(parsed, lexicon, text_col="text"), ts_col=None, text_col="text")
+            write_bulk_batch(docs, target, batch_id, index, doc="doc", id_col="line_id")
+        finally:
+            batch.unpersist()
+
+    return _start(lines.select("value", F.col("_metadata.file_name").alias("file")), checkpoint, trigger, foreachBatch=write)
+
+
 def sentiment_window_counts(posts: DataFrame, gazetteer: DataFrame, lexicon: Column, target: str,
                             checkpoint: str, terms: Iterable[str],
                             trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
@@ -186,6 +242,5 @@ def latest_window_counts(spark: SparkSession, target: str) -> DataFrame:
 
 def documents_table(spark: SparkSession, index_rows: DataFrame) -> DataFrame:
     """Expand index rows ``_id, doc`` into ``_id, timestamp, coordinates, tweet, sentiment``."""
-    schema = "timestamp string, coordinates string, tweet string, sentiment string"
-    return index_rows.select("_id", F.from_json("doc", schema).alias("d")).select("_id", "d.*")
+    return index_rows.select("_id", F.from_json("doc", DOCUMENT).alias("d")).select("_id", "d.*")
 
