@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import array_text
 from quarry.operators import graph
+from quarry.operators.suggestions import suggest_friends
 from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_report, write_text
 from quarry.sources.adjacency import friend_sets, parse_friend_lists
@@ -149,3 +150,10 @@ def components_job(spark: SparkSession, folder: str, out: str | None = None) ->
     out = _out(spark, out, "components")
     pairs = materialize(graph.mutual_pairs(parsed_edges(spark, folder, out)), f"{out}/pairs")
     return materialize(graph.connected_components(pairs), f"{out}/components")
+
+
+@releases_caches
+def suggestions_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
+    """For each member, the k members they don't list who share the most friends with them."""
+    out = _out(spark, out, "suggestions")
+    return materialize(suggest_friends(parsed_edges(spark, folder, out), k), f"{out}/table")
