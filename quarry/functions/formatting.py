@@ -9,6 +9,11 @@ _SECOND = 1_000_000
 _DAY = 86_400 * _SECOND
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(ts) / _DAY).cast("int"))
+
+
 def utc_text(ts: Column) -> Column:
     """Render a timestamp as UTC wall-clock text with six fraction digits.
 

@@ -68,13 +68,15 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
 
     waiting, length = near, 4 * k
     while waiting.limit(1).count():
-        offers = _offers(waiting, near, length).join(listed, ["user_id", "candidate_id"], "left_anti") \
+        lists = materialize(_lists(waiting, near, length), f"{out}/lists{length}")
+        offers = split_skewed_join(waiting, lists, "hubs").select("user_id", "candidate_id", "mutual_count") \
+            .join(listed, ["user_id", "candidate_id"], "left_anti") \
             .join(met, ["user_id", "candidate_id"], "left_anti").where(F.col("user_id") != F.col("candidate_id"))
         offers = materialize(_first(offers, "user_id", order, k), f"{out}/offers{length}")
         found.append(offers.select("user_id", "candidate_id", "mutual_count"))
         # Whoever has fewer than k and a list that was cut short gets a longer one.
         enough = offers.where(F.col("rank") == k).select("user_id")
-        cut = _lists(waiting, near, length).groupBy("hubs").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == length).select("hubs")
+        cut = lists.groupBy("hubs").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == length).select("hubs")
         waiting = materialize(waiting.join(enough, "user_id", "left_anti").join(F.broadcast(cut), "hubs", "left_semi"), f"{out}/waiting{length}")
         length *= LONGER
     # A member who came round again has some candidates twice.
@@ -91,7 +93,3 @@ def _lists(waiting: DataFrame, near: DataFrame, length: int) -> DataFrame:
                                                    F.col("hubs").bitwiseAND(F.col("other")) != 0)
     ranked = firsts.join(F.broadcast(kinds), "other").withColumn("mutual_count", _shared_hubs("hubs", "other").cast("long"))
     return _first(ranked, "hubs", [F.desc("mutual_count"), F.asc("candidate_id")], length).select("hubs", "candidate_id", "mutual_count")
-
-
-def _offers(waiting: DataFrame, near: DataFrame, length: int) -> DataFrame:
-    return split_skewed_join(waiting, _lists(waiting, near, length), "hubs").select("user_id", "candidate_id", "mutual_count")

@@ -24,11 +24,10 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 def first_posts(spark: SparkSession, folder: str, *columns: str, terms=None) -> DataFrame:
     """First deliveries with the named columns, read and shuffled alone.
 
-    With ``terms``, only posts that mention one. Deliveries of a post share its text, so
-    others are left out before they are shuffled.
+    With ``terms``, only posts whose first delivery mentions one.
     """
-    posts = read_table(spark, folder, "posts").select("post_id", "received_at", *columns)
-    return first_deliveries(posts if terms is None else P.track(posts, terms))
+    posts = first_deliveries(read_table(spark, folder, "posts").select("post_id", "received_at", *columns))
+    return posts if terms is None else P.track(posts, terms)
 
 
 def tracked_posts_job(spark: SparkSession, folder: str, terms=DEFAULT_TERMS) -> DataFrame:
@@ -36,6 +35,10 @@ def tracked_posts_job(spark: SparkSession, folder: str, terms=DEFAULT_TERMS) ->
     return tracked.select("post_id", "created_at", F.col("user.id").alias("author_id"), "text")
 
 
+def daily_hashtags_job(spark: SparkSession, folder: str) -> DataFrame:
+    return P.daily_hashtags(first_posts(spark, folder, "created_at", "user", "text"))
+
+
 def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return P.clean_text(first_posts(spark, folder, "text")).select("post_id", "clean_text")
 

@@ -93,3 +93,10 @@ def rating_prediction_job(spark: SparkSession, folder: str, out: str | None = No
 def recommendations_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return materialize(recommend_unrated(movies, ratings, k), f"{_out(spark, out, 'recommend')}/table")
+
+
+@releases_caches
+def similar_movies_job(spark: SparkSession, folder: str, out: str | None = None, min_raters: int = 20) -> DataFrame:
+    """How alike raters rate every two movies with enough raters in common."""
+    movies, ratings = _tables(spark, folder, "movies", "ratings")
+    return materialize(R.similar_movies(movies, ratings, min_raters), f"{_out(spark, out, 'similar_movies')}/table")

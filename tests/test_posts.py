@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import posts as P
+from quarry.plans import posts as plans
 from quarry.sources.posts import first_deliveries, parse_post_lines
 
 # The small test lexicon.
@@ -127,3 +128,24 @@ def test_json_posts_batch_and_stream(spark, scratch):
     q = stream.writeStream.format("memory").queryName("json_posts").trigger(availableNow=True).start()
     q.awaitTermination()
     assert spark.table("json_posts").count() == 2
+
+
+def test_hashtags_are_counted_once_per_post_and_day(spark):
+    # Made-up posts: (id, time, text, author).
+    rows = [(1, "2026-03-01T23:59:59.999999Z", "#A #a word#a ##b #café", 1), (2, "2026-03-02T00:00:00Z", "#a_1,#A", None),
+            (3, "2026-03-02T10:00:00Z", "(#a)#b", 7), (4, "2026-03-02T11:00:00Z", "#a", 7), (5, "2026-03-02T11:00:00Z", None, 7), (6, "1969-12-31T23:00:00Z", "#old", 7)]
+    posts = spark.createDataFrame(rows, "post_id bigint, t string, text string, author bigint").select(
+        "post_id", F.to_timestamp("t").alias("created_at"), "text", F.struct(F.col("author").alias("id")).alias("user"))
+    got = {(str(r.day), r.hashtag, r.posts, r.authors) for r in P.daily_hashtags(posts).collect()}
+    assert got == {("2026-03-01", "#a", 1, 1), ("2026-03-01", "#b", 1, 1), ("2026-03-01", "#caf", 1, 1), ("2026-03-02", "#a_1", 1, 0),
+                   ("2026-03-02", "#a", 3, 1), ("2026-03-02", "#b", 1, 1), ("1969-12-31", "#old", 1, 1)}
+
+
+def test_an_edited_redelivery_does_not_track_a_post(spark, scratch):
+    # Made-up posts: the first adds the hashtag only in its second delivery.
+    rows = [(1, "2026-03-01 10:00:00", "nothing"), (1, "2026-03-01 11:00:00", "now #cleanrivers"), (2, "2026-03-01 10:00:00", "#cleanrivers")]
+    posts = spark.createDataFrame(rows, "post_id bigint, t string, text string").select(
+        "post_id", F.to_timestamp("t").alias("created_at"), F.to_timestamp("t").alias("received_at"), "text",
+        F.expr("named_struct('id', 1L, 'screen_name', 'x', 'location', 'y')").alias("user"))
+    posts.write.parquet(f"{scratch}/posts.parquet")
+    assert [r.post_id for r in plans.tracked_posts_job(spark, scratch).collect()] == [2]

@@ -83,3 +83,15 @@ def test_checks_write_out_every_copy_of_a_repeated_row(spark, monkeypatch):
     for copies in (1, 2, 3, 4, 5, 7, 8):
         ratings = spark.createDataFrame([(1, 1, 4.0)] * copies, "user_id bigint, movie_id bigint, rating double")
         assert R.rating_checks(movies, ratings, tags)[1].count() == copies - 1
+
+
+def test_similar_movies_need_common_raters_and_different_scores(spark):
+    movies = spark.createDataFrame([(i, "t", "g") for i in (1, 2, 3, 4)], "movie_id bigint, title string, genres string")
+    rows = []
+    for u in range(25):
+        rows += [(u, 1, u % 5 + 0.5), (u, 2, 5.0 - u % 5), (u, 3, 4.0), (u, 9, 1.0)]
+    # A re-rating counts as part of the rater's mean; null ratings and raters don't count.
+    rows += [(0, 1, 0.5), (0, 1, None), (None, 1, 5.0), (None, 2, 5.0)] + [(u, 4, float(u % 3)) for u in range(19)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = sorted(tuple(r) for r in R.similar_movies(movies, ratings).collect())
+    assert got == [(1, 2, 25, -1.0), (1, 3, 25, None), (2, 3, 25, None)]
