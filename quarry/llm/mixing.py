@@ -55,6 +55,11 @@ def source_targets(sources: DataFrame, share: float, max_passes: float, min_pass
     return sources.withColumn("target", F.least(F.greatest(F.lit(factor) * weight, least), most).cast("double"))
 
 
+def _source_key(source: str) -> Column:
+    """A source as text that is never null, so that joins and windows share one shuffle of the documents."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_source")
+
+
 def curriculum(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes: int = 2, min_passes: float = 0.0,
                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """One row per document: how many of its words the mix takes, and when.
@@ -76,24 +81,22 @@ def curriculum(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_pass
     results = ("size", "source_size", "target", "runs", "taken")
     kept = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in results]
     sized = docs.select(*kept, word_count(F.col(text)).alias("size"), F.xxhash64(key, text).alias("_order"),
-                        F.col(source).alias("_source")).withColumn("_run", F.pmod("_order", F.lit(RUNS)))
+                        _source_key(source)).withColumn("_run", F.pmod("_order", F.lit(RUNS)))
     sized = materialize(sized, new_output_dir(docs.sparkSession, "mix-sizes"))
 
     runs = sized.groupBy("_source", "_run").agg(F.sum("size").alias("run_size"))
     before = Window.partitionBy("_source").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("run_start", F.coalesce(F.sum("run_size").over(before), F.lit(0)))
-    own = weights.select(F.col(source).alias("_w"), F.col("weight_start").cast("double").alias("weight_start"),
+    own = weights.select(_source_key(source), F.col("weight_start").cast("double").alias("weight_start"),
                          F.col("weight_end").cast("double").alias("weight_end"))
     sources = runs.groupBy("_source").agg(F.sum("run_size").alias("source_size"))
-    sources = materialize(sources.join(own, F.col("_source").eqNullSafe(F.col("_w")), "left").drop("_w"),
-                          new_output_dir(docs.sparkSession, "mix-sources"))
-    targets = source_targets(sources, share, max_passes, min_passes).withColumnRenamed("_source", "_s")
-    runs = runs.join(targets, F.col("_source").eqNullSafe(F.col("_s"))) \
-        .select(F.col("_source").alias("_s"), F.col("_run").alias("_r"), "run_start", "source_size", "target", "weight_start", "weight_end")
+    sources = materialize(sources.join(own, "_source", "left"), new_output_dir(docs.sparkSession, "mix-sources"))
+    targets = source_targets(sources, share, max_passes, min_passes)
+    runs = runs.join(targets, "_source").select("_source", "_run", "run_start", "source_size", "target", "weight_start", "weight_end")
 
     within = Window.partitionBy("_source", "_run").orderBy("_order", key).rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("_start", F.coalesce(F.sum("size").over(within), F.lit(0))) \
-        .join(runs, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_run") == F.col("_r"))) \
+        .join(runs, ["_source", "_run"]) \
         .withColumn("_start", F.col("_start") + F.col("run_start"))
 
     def one_pass(number: Column) -> Column:

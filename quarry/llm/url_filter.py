@@ -58,7 +58,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", html: str =
     names of results are replaced. Repeated rows are judged alike.
 
     The graph has an edge for each pair of hosts with links between them, weighed by the
-    number of pages, and one each way between a host and its parent domain.
+    number of pages, and one each way between a host and its parent domain, if that is a host too.
     """
     root = new_output_dir(pages.sparkSession, "urls")
     results = ("host", "path", "rule", "verdict", "distrust")
@@ -86,12 +86,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", html: str =
 
 
 def _edges(parsed: DataFrame) -> DataFrame:
-    """``source, target, n``: links between different hosts, and each host with its parent domain."""
+    """``source, target, n``: links between different hosts, and each host with its parent domain if that is a host."""
     linked = parsed.select(F.col("host").alias("source"), F.explode("_links").alias("target")) \
         .groupBy("source", "target").agg(F.count("*").alias("n"))
     hosts = parsed.select("host").union(linked.select("target")).distinct()
-    parent = hosts.where(F.size(F.split("host", r"\.")) > 2) \
-        .select(F.col("host").alias("source"), F.substring_index("host", ".", -2).alias("target"), F.lit(1).alias("n"))
+    # A parent that is no host of its own may be a public suffix, which says nothing about its hosts.
+    parent = hosts.where(F.instr("host", ".") > 0) \
+        .select(F.col("host").alias("source"), F.expr("substring(host, instr(host, '.') + 1)").alias("target"), F.lit(1).alias("n")) \
+        .join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target", "n")
     back = parent.select(F.col("target").alias("source"), F.col("source").alias("target"), "n")
     return linked.union(parent).union(back).where("source <> target and source <> '' and target <> ''")
 

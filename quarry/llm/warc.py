@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 END = "\r\n\r\n"
 
+# What the standard calls a revisit whose payload has the digest of an earlier one.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 # Responses with shorter payloads are stored again rather than as a revisit.
 MIN_REVISIT_BYTES = 100
 
@@ -54,9 +57,9 @@ def write_archive(records: DataFrame, folder: str) -> None:
     """Write ``records`` as gzip-compressed WARC files, one for each partition.
 
     Columns: ``record_id``, ``record_type``, ``target_uri``, ``concurrent_to``,
-    ``refers_to``, ``payload_digest`` and ``block``, all strings. Null fields are left out,
-    and line breaks within them become spaces; a null block is empty. Further columns are
-    not stored.
+    ``refers_to``, ``payload_digest`` and ``block``, all strings. The time of writing is the
+    date of all records. Null fields are left out, and line breaks within them become spaces;
+    a null block is empty. Further columns are not stored.
     """
     block = F.coalesce("block", F.lit(""))
     names = {"record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI", "concurrent_to": "WARC-Concurrent-To",
@@ -64,7 +67,10 @@ def write_archive(records: DataFrame, folder: str) -> None:
     marks = {"record_id": ("<", ">"), "concurrent_to": ("<", ">"), "refers_to": ("<", ">"), "payload_digest": ("sha256:", "")}
     fields = [F.concat(F.lit(f"{name}: {marks.get(c, ('', ''))[0]}"), F.translate(F.col(c), "\r\n", "  "), F.lit(marks.get(c, ("", ""))[1]))
               for c, name in names.items()]
-    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.col("record_type")), *fields,
+    now = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    profile = F.when(F.col("record_type") == "revisit", F.lit(f"WARC-Profile: {REVISIT_PROFILE}"))
+    head = F.concat_ws("\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.col("record_type")),
+                       F.concat(F.lit("WARC-Date: "), now), profile, *fields,
                        F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")))
     records.select(F.concat(head, F.lit(END), block).alias("value")) \
         .write.option("lineSep", END).option("compression", "gzip").text(folder)
