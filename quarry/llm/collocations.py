@@ -32,7 +32,7 @@ from quarry.session import materialize, new_output_dir
 SHARDS = 2
 
 # Bytes of text that are counted together before their counts go to Spark.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 # Bits of the shared bitmap: 16 MB at any size of the corpus.
 SLOT_BITS = 27
