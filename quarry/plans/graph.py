@@ -18,8 +18,8 @@ from quarry.operators import graph
 from quarry.operators.suggestions import suggest_friends
 from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_report, write_text
-from quarry.sources.adjacency import friend_sets, parse_friend_lists
-from quarry.sources.profiles import parse_profiles
+from quarry.sources.adjacency import friend_sets, parse_friend_lists, split_adjacency_lines
+from quarry.sources.profiles import parse_profiles, split_profile_lines
 
 # Pairs the original pair-lookup job asked about.
 DEFAULT_LOOKUP_PAIRS = ((0, 4), (20, 22939), (1, 29826), (6222, 19272), (28041, 28056))
@@ -121,18 +121,36 @@ def lookup_job(spark: SparkSession, folder: str,
 def profile_report_job(spark: SparkSession, folder: str, out: str | None = None, k: int = 10) -> DataFrame:
     """Top k pairs with both members' profiles, written as one ordered text file."""
     out = _out(spark, out, "pairs_report")
-    top = materialize(
-        graph.top_pairs(graph.mutual_counts(parsed_edges(spark, folder, out)), k), f"{out}/top"
-    )
+    return _profile_report(parsed_edges(spark, folder, out), read_table(spark, folder, "user_profiles"), out, k)
+
+
+def _profile_report(edges: DataFrame, profiles: DataFrame, out: str, k: int) -> DataFrame:
+    top = materialize(graph.top_pairs(graph.mutual_counts(edges), k), f"{out}/top")
     # At most two members a pair: a literal filter that the scan of the profiles applies.
     members = {member for row in top.collect() for member in (row["user_a"], row["user_b"])}
-    stored = read_table(spark, folder, "user_profiles").where(F.col("user_id").isin(sorted(members)))
-    profiles, _ = parse_profiles(stored)
-    report = materialize(graph.with_profiles(top, profiles), f"{out}/table")
+    chosen, _ = parse_profiles(profiles.where(F.col("user_id").isin(sorted(members))))
+    report = materialize(graph.with_profiles(top, chosen), f"{out}/table")
     write_report(report, f"{out}/report", "line", ["rank"])
     return report
 
 
+@releases_caches
+def text_files_report(spark: SparkSession, friends: str, profiles: str, out: str | None = None, k: int = 10) -> DataFrame:
+    """The report of ``profile_report_job`` from text files: tab-separated friend lines and
+    comma-separated profile lines, without headers.
+
+    Malformed lines of both files are stored under ``out``, apart from the report.
+    """
+    out = _out(spark, out, "text_report")
+    lines, bad_friends = split_adjacency_lines(spark.read.text(friends))
+    members, bad_profiles = split_profile_lines(spark.read.text(profiles))
+    bad_friends.write.mode("overwrite").text(f"{out}/malformed_friends")
+    bad_profiles.write.mode("overwrite").text(f"{out}/malformed_profiles")
+    edges, bad_tokens = parse_friend_lists(lines)
+    bad_tokens.write.mode("overwrite").parquet(f"{out}/bad_tokens")
+    return _profile_report(materialize(edges, f"{out}/edges"), members, out, k)
+
+
 @releases_caches
 def degrees_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = _out(spark, out, "degrees")

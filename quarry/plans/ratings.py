@@ -7,11 +7,13 @@ an explicit folder each run writes to a fresh one under the shared scratch root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
 from quarry.operators.recommend import predict_held_out, recommend_unrated
 from quarry.session import materialize, new_output_dir, path_exists, read_table, releases_caches
 from quarry.sinks.files import write_csv
+from quarry.sources.movielens import read_csv_table
 
 DEFAULT_TAG = "action"
 DEFAULT_GENRE = "Thriller"
@@ -100,3 +102,30 @@ def similar_movies_job(spark: SparkSession, folder: str, out: str | None = None,
     """How alike raters rate every two movies with enough raters in common."""
     movies, ratings = _tables(spark, folder, "movies", "ratings")
     return materialize(R.similar_movies(movies, ratings, min_raters), f"{_out(spark, out, 'similar_movies')}/table")
+
+
+@releases_caches
+def csv_reports(spark: SparkSession, movies: str, ratings: str, tags: str, out: str | None = None, k: int = 10,
+                tag: str = DEFAULT_TAG, genre: str = DEFAULT_GENRE) -> DataFrame:
+    """The four rating reports from header CSV files: ``report, movie_id, title, avg_rating``.
+
+    ``average`` has all rated movies, ``lowest`` the k with the lowest average, ``tag`` those
+    with the tag, and ``tag_genre`` those that are also in the genre. Each report is written
+    as CSV under its own name in ``out``; if one of them is there already, nothing is written.
+    """
+    out = _out(spark, out, "csv_reports")
+    names = ("average", "lowest", "tag", "tag_genre")
+    for name in names:
+        if path_exists(spark, f"{out}/{name}/csv"):
+            raise FileExistsError(f"{out}/{name}/csv exists; a report never replaces an earlier one")
+    # Parsed once; every report reads the stored tables.
+    m, r, t = (materialize(read_csv_table(spark, path, kind, line_breaks=True), f"{new_output_dir(spark, 'csv_tables')}/{kind}")
+               for path, kind in ((movies, "movies"), (ratings, "ratings"), (tags, "tags")))
+    found = (R.average_ratings(m, r).join(m.select("movie_id", "title"), "movie_id"), R.lowest_rated(m, r, k),
+             R.ratings_for_tag(m, r, t, tag), R.ratings_for_tag_and_genre(m, r, t, tag, genre))
+    union = None
+    for name, report in zip(names, found):
+        stored = _report(report, f"{out}/{name}", ["rank"] if name == "lowest" else None)
+        rows = stored.select(F.lit(name).alias("report"), "movie_id", "title", "avg_rating")
+        union = rows if union is None else union.unionByName(rows)
+    return union

@@ -34,11 +34,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     """Write CSV with a header; by default fail when ``path`` already exists.
 
     Arrays cannot go into CSV, so callers join them into text first. ``single_file``
-    with ``order_by`` writes one ordered file, for small ranked reports only.
+    with ``order_by`` writes one ordered file, for small ranked reports only. Values keep
+    their outer spaces.
     """
     out = df
     if single_file:
         out = out.repartition(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    out.write.mode(mode).options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

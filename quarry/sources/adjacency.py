@@ -46,13 +46,17 @@ def friend_sets(edges: DataFrame) -> DataFrame:
     )
 
 
-def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``user<TAB>list`` text into ``user_id, friends`` (the list stays text).
+def split_adjacency_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``value`` lines of ``user<TAB>list`` into ``user_id, friends`` and malformed lines.
 
-    A line whose user field is not an integer gets a null ``user_id``; callers drop or
-    quarantine those before parsing the lists.
+    A line needs exactly one tab and an integer before it; the list stays text.
     """
-    parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(path).select(
-        strict_long(F.get(parts, 0)).alias("user_id"), F.get(parts, 1).alias("friends")
-    )
+    parts = F.split(F.col("value"), "\t", -1)
+    user = F.when(F.size(parts) == 2, strict_long(F.get(parts, F.lit(0))))
+    rows = lines.select("value", user.alias("user_id"), F.get(parts, F.lit(1)).alias("friends"))
+    return rows.where(F.col("user_id").isNotNull()).select("user_id", "friends"), rows.where(F.col("user_id").isNull()).select("value")
+
+
+def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed lines of ``user<TAB>list`` text files (see ``split_adjacency_lines``)."""
+    return split_adjacency_lines(spark.read.text(path))[0]

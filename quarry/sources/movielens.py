@@ -16,14 +16,22 @@ CSV_COLUMNS = {
 }
 
 
-def read_csv_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
+# Stands for a missing value while a file is read, so that quoted empty text stays empty text.
+_MISSING = "\x00missing"
+
+
+def read_csv_table(spark: SparkSession, path: str, kind: str, line_breaks: bool = False) -> DataFrame:
     """Read a header CSV of ``kind`` (movies, ratings or tags) into typed snake_case columns.
 
     Every column is read as text and cast with ``try_cast``, so one bad value becomes null
     rather than failing the load. A doubled quote inside a quoted field is an escaped
-    quote (``escape='"'``). A numeric timestamp is taken as epoch seconds.
+    quote (``escape='"'``), quoted empty text stays empty, and a field with nothing in it is
+    null. A numeric timestamp is taken as epoch seconds.
+
+    With ``line_breaks``, quoted fields may hold line breaks. One task then reads a whole
+    file, so land large tables as many files.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.options(header=True, escape='"', nullValue=_MISSING, multiLine=line_breaks).csv(path)
     cols = []
     for src, dst, typ in CSV_COLUMNS[kind]:
         if src not in raw.columns:

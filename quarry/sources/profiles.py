@@ -43,6 +43,19 @@ def parse_profiles(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return profiles, incomplete
 
 
+def split_profile_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split headerless ``value`` lines at every comma into profiles and malformed lines.
+
+    A profile is a line's first ten parts, unchanged; empty parts count and further ones are
+    ignored. Lines with fewer parts, or without an integer in the first, are malformed.
+    """
+    fields = F.split("value", ",", -1)
+    user = F.when(F.size(fields) > len(PROFILE_FIELDS), strict_long(F.get(fields, F.lit(0))))
+    names = [F.get(fields, F.lit(i)).alias(name) for i, name in enumerate(PROFILE_FIELDS, 1)]
+    rows = lines.select("value", user.alias("user_id"), *names)
+    return rows.where(F.col("user_id").isNotNull()).drop("value"), rows.where(F.col("user_id").isNull()).select("value")
+
+
 def read_profiles_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless comma profile lines, as they are written: a comma always separates.
 
