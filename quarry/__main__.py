@@ -28,6 +28,7 @@ JOBS = {
     "friend_degrees": graph.degrees_job,
     "friend_triangles": graph.triangles_job,
     "friend_components": graph.components_job,
+    "friend_communities": graph.communities_job,
     "number_lines": numbers.parsed_values,
     "mean_variance_report": numbers.mean_variance_report_job,
     "min_max_median_report": numbers.min_max_median_report_job,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.formatting import array_text
 from quarry.operators import graph
+from quarry.operators.communities import friend_communities
 from quarry.operators.suggestions import suggest_friends
 from quarry.session import materialize, new_output_dir, read_table, releases_caches
 from quarry.sinks.files import write_report, write_text
@@ -175,3 +176,11 @@ def suggestions_job(spark: SparkSession, folder: str, out: str | None = None, k:
     """For each member, the k members they don't list who share the most friends with them."""
     out = _out(spark, out, "suggestions")
     return materialize(suggest_friends(parsed_edges(spark, folder, out), k), f"{out}/table")
+
+
+@releases_caches
+def communities_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Members divided into communities of people who are mostly friends with each other."""
+    out = _out(spark, out, "communities")
+    pairs = materialize(graph.mutual_pairs(parsed_edges(spark, folder, out)), f"{out}/pairs")
+    return materialize(friend_communities(pairs), f"{out}/table")
