@@ -8,6 +8,7 @@ offsets leave over. Every step is a distributed aggregation, join or ALS fit.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,9 @@ from quarry.operators.joins import hot_keys, split_skewed_join
 from quarry.operators.ratings import catalogue_ratings
 from quarry.session import keep
 
+# Parts that long ids are numbered in.
+ID_BUCKETS = 1024
+
 SPLIT_AT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -68,6 +72,37 @@ def _als(rank: int, reg: float, iters: int, seed: int) -> ALS:
                nonnegative=False)
 
 
+def id_numbers(table: DataFrame, key: str) -> DataFrame | None:
+    """``key, number`` with a small number for each id, or None if all ids fit 32 bits as they are.
+
+    ALS takes 32-bit ids only. Ids are numbered within many buckets by hash, so no task sorts
+    them all.
+    """
+    low, high = table.agg(F.min(key), F.max(key)).first()
+    if low is None or (low >= -(2**31) and high < 2**31):
+        return None
+    ids = table.select(key).where(F.col(key).isNotNull()).distinct().withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)))
+    row = F.row_number().over(Window.partitionBy("bucket").orderBy(key))
+    return keep(ids.select(key, ((row - 1) * ID_BUCKETS + F.col("bucket")).alias("number")))
+
+
+def _with_numbered_ids(movies: DataFrame, ratings: DataFrame, run: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``run(movies, ratings)`` with ids that ALS takes, and the true ids in its result."""
+    numbers = {"user_id": id_numbers(ratings, "user_id"), "movie_id": id_numbers(movies, "movie_id")}
+    numbers = {key: table for key, table in numbers.items() if table is not None}
+
+    def numbered(df: DataFrame) -> DataFrame:
+        for key in numbers.keys() & set(df.columns):
+            df = split_skewed_join(df, numbers[key], key).drop(key).withColumnRenamed("number", key)
+        return df
+
+    found = run(numbered(movies), numbered(ratings))
+    columns = found.columns
+    for key, table in numbers.items():
+        found = split_skewed_join(found, table.select(F.col("number").alias(key), F.col(key).alias("id")), key).drop(key).withColumnRenamed("id", key)
+    return found.select(*columns)
+
+
 def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetime = SPLIT_AT,
                      rank: int = 8, reg: float = 0.3, iters: int = 5, seed: int = 7) -> DataFrame:
     """Predict ratings on or after ``split_at`` from ratings before it.
@@ -76,6 +111,11 @@ def predict_held_out(movies: DataFrame, ratings: DataFrame, split_at: dt.datetim
     training row. Output ``user_id, movie_id, rating, predicted`` with predictions in
     [0.5, 5.0]; no test rating is seen while fitting.
     """
+    return _with_numbered_ids(movies, ratings, lambda m, r: _predict(m, r, split_at, rank, reg, iters, seed))
+
+
+def _predict(movies: DataFrame, ratings: DataFrame, split_at: dt.datetime, rank: int, reg: float, iters: int,
+             seed: int) -> DataFrame:
     usable = catalogue_ratings(movies, ratings).where(F.col("rating").isNotNull())
     ts = F.lit(split_at).cast("timestamp")
     train = keep(usable.where(F.col("rated_at") < ts).select("user_id", "movie_id", "rating"))
@@ -141,6 +181,5 @@ def recommend_with(model, rated: DataFrame, k: int = 10) -> DataFrame:
 def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank: int = 8,
                       reg: float = 0.1, iters: int = 5, seed: int = 7) -> DataFrame:
     """For each rater, the ``k`` catalogue movies they have not rated that ALS scores highest
-    (see ``recommend_with``)."""
-    model, rated = fit_recommender(movies, ratings, rank, reg, iters, seed)
-    return recommend_with(model, rated, k)
+    (see ``recommend_with``). With ids beyond 32 bits, equal scores come in no set order."""
+    return _with_numbered_ids(movies, ratings, lambda m, r: recommend_with(*fit_recommender(m, r, rank, reg, iters, seed), k))

@@ -27,6 +27,10 @@ DEFAULT_INDEX = "posts"
 # The fields of an indexed document.
 DOCUMENT = "timestamp string, coordinates string, tweet string, sentiment string"
 
+# The state store that keeps its rows on disk, for states larger than an executor's memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Equal lines of a file that are written out at a time.
 EQUAL_LINES = 10_000
 
@@ -82,16 +86,7 @@ def ingest_posts(posts: DataFrame, target: str, checkpoint: str,
                   option=("path", target))
 
 
-def index_documents(posts: DataFrame, gazetteer: DataFrame, lexicon: Column,
-                    terms: Iterable[str]) -> DataFrame:
-    """Track, clean, geocode and label posts, shaped as documents keyed by ``post_id``."""
-    tracked = P.track(posts, terms)
-    located = P.geocode(tracked, gazetteer)
-    labelled = P.label_sentiment(P.clean_text(located), lexicon)
-    return P.to_documents(labelled, ts_col="created_at")
-
-
-def export_to_index(posts: DataFrame, gazetteer: DataFrame, lexicon: Column, target: str,
+def export_to_index(posts: DataFrame, gazetteer: DataFrame, lexicon: Column | DataFrame, target: str,
                     checkpoint: str, terms: Iterable[str], index: str = DEFAULT_INDEX,
                     trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """The whole post stream: documents written as bulk index requests per micro-batch.
@@ -99,12 +94,13 @@ def export_to_index(posts: DataFrame, gazetteer: DataFrame, lexicon: Column, tar
     The document id is the post id, so redelivered posts overwrite an identical
     document and a retried batch rewrites its own folder.
     """
-    docs = index_documents(posts, gazetteer, lexicon, terms).select("post_id", "doc")
+    located = P.clean_text(P.geocode(P.track(posts, terms), gazetteer)).select("post_id", "created_at", "clean_text", "lat", "lon")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_bulk_batch(batch, target, batch_id, index, doc="doc", id_col="post_id")
+        docs = P.to_documents(P.label_sentiment(batch, lexicon), ts_col="created_at")
+        write_bulk_batch(docs.select("post_id", "doc"), target, batch_id, index, doc="doc", id_col="post_id")
 
-    return _start(docs, checkpoint, trigger, foreachBatch=write)
+    return _start(located, checkpoint, trigger, foreachBatch=write)
 
 
 def produce_lines(posts: DataFrame, gazetteer: DataFrame, landing: str, checkpoint: str,
@@ -129,7 +125,7 @@ def produce_lines(posts: DataFrame, gazetteer: DataFrame, landing: str, checkpoi
     return _start(lines, checkpoint, trigger, foreachBatch=write)
 
 
-def index_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str, checkpoint: str,
+def index_lines(lines: DataFrame, lexicon: Column | DataFrame, target: str, quarantine: str, checkpoint: str,
                 index: str = DEFAULT_INDEX, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """Parse located lines, label them and index one document per well-formed line.
 
@@ -181,7 +177,7 @@ def with_line_ids(lines: DataFrame) -> DataFrame:
     return numbered.select(F.concat_ws("-", F.sha2(F.concat_ws("\n", "file", "value"), 256), "number").alias("line_id"), "value")
 
 
-def index_feed_lines(lines: DataFrame, lexicon: Column, target: str, quarantine: str, checkpoint: str,
+def index_feed_lines(lines: DataFrame, lexicon: Column | DataFrame, target: str, quarantine: str, checkpoint: str,
                      index: str = DEFAULT_INDEX, trigger: dict = DEFAULT_TRIGGER) -> StreamingQuery:
     """The consumer of a text feed: one indexed document for each well-formed line.
 
@@ -211,7 +207,7 @@ def sentiment_window_counts(posts: DataFrame, gazetteer: DataFrame, lexicon: Col
     A post counts once (by ``post_id``) in the one-hour window of its ``created_at``,
     however late it arrives, so nothing is dropped by a watermark: the dedup state holds
     the ids seen so far and the window state one row per hour and label. Both live in
-    the checkpointed state store, partitioned by key. Each batch writes the windows it
+    the checkpointed state store, partitioned by key and kept on disk. Each batch writes the windows it
     changed to ``target/batch=<id>``; the latest row per window and label is the count.
     """
     located = P.geocode(P.track(posts, terms), gazetteer)
@@ -228,7 +224,14 @@ def sentiment_window_counts(posts: DataFrame, gazetteer: DataFrame, lexicon: Col
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    return _start(shaped, checkpoint, trigger, outputMode="update", foreachBatch=write)
+    conf = posts.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    # A query takes its settings over when it starts; other queries keep the session's own.
+    conf.set(STATE_STORE, DISK_STATE)
+    try:
+        return _start(shaped, checkpoint, trigger, outputMode="update", foreachBatch=write)
+    finally:
+        conf.set(STATE_STORE, before)
 
 
 def latest_window_counts(spark: SparkSession, target: str) -> DataFrame:
