@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import LOWER, Texts, as_texts, with_text_results
+from quarry.session import materialize, new_output_dir
 
-# Bytes of labelled text that one language, and all languages together, learn from at most.
+# Bytes of labelled text that one language, and all languages of one table, learn from at most,
+# and the languages of a table. Further languages go into tables of their own.
 MAX_LANGUAGE_BYTES = 40_000
 MAX_TOTAL_BYTES = 400_000
-MAX_LANGUAGES = 200
+TABLE_LANGUAGES = 200
 
 # Texts are parsed in blocks of this many bytes, many at once; a piece ends with its block.
 BLOCK = 512
@@ -108,20 +110,19 @@ def count_pieces(parser: tuple, texts: Texts) -> np.ndarray:
     return np.stack([np.bincount(owner, p, len(texts)) for p in pieces], axis=1)
 
 
-def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple | None:
-    """A parser from whole texts with a non-null language; None if there are none.
+def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> list[dict[str, bytes]] | None:
+    """Labelled text of every language, from whole texts with a non-null one; None if there are none.
 
-    Each language learns from at most ``MAX_LANGUAGE_BYTES`` (``MAX_TOTAL_BYTES`` for all
-    together): its documents in hash order of their keys, as far as they fit, or the
-    shortest one sampled if none fits. Only the ``MAX_LANGUAGES`` most frequent are learnt.
+    Each language learns from at most ``MAX_LANGUAGE_BYTES`` (``MAX_TOTAL_BYTES`` for all of a
+    table): its documents in hash order of their keys, as far as they fit, or the shortest one
+    sampled if none fits. Each part of the result has at most ``TABLE_LANGUAGES`` languages.
     """
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).cast("string").alias("l")) \
         .where("l is not null and t rlike '[^\\\\s]'").withColumn("n", F.octet_length("t"))
-    sizes = rows.groupBy("l").agg(F.count("*").alias("docs"), F.sum("n").alias("total")) \
-        .orderBy(F.desc("docs"), "l").limit(MAX_LANGUAGES).collect()
+    sizes = rows.groupBy("l").agg(F.count("*").alias("docs"), F.sum("n").alias("total")).collect()
     if not sizes:
         return None
-    most = min(MAX_LANGUAGE_BYTES, MAX_TOTAL_BYTES // len(sizes))
+    most = min(MAX_LANGUAGE_BYTES, MAX_TOTAL_BYTES // min(len(sizes), TABLE_LANGUAGES))
     shares = docs.sparkSession.createDataFrame(
         [(r.l, min(1.0, max(4 * most / r.total, 40 / r.docs))) for r in sizes], "l string, share double")
     sample = rows.join(F.broadcast(shares), "l").withColumn("h", F.xxhash64("k", "t")) \
@@ -133,7 +134,8 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
         data = _SYMBOL[as_texts(pa.array([r.t])).data].tobytes() + b" "
         if r.l not in samples or len(samples[r.l]) + len(data) <= most:
             samples[r.l] = samples.get(r.l, b"") + data
-    return build_parser(samples) if samples else None
+    names = sorted(samples)
+    return [{x: samples[x] for x in names[i:i + TABLE_LANGUAGES]} for i in range(0, len(names), TABLE_LANGUAGES)] or None
 
 
 def _identify(shared):
@@ -145,28 +147,45 @@ def _identify(shared):
             best = cost.argmin(axis=1)
             ranked = np.sort(cost, axis=1)
             runner_up = ranked[:, 1] if cost.shape[1] > 1 else np.full(len(texts), np.inf)
-            sure = 1 - ranked[:, 0] / np.maximum(runner_up, 1)
-            return [pa.array(parser[0]).take(pa.array(best)), pa.array(np.clip(sure, 0, 1))]
+            return [pa.array(parser[0]).take(pa.array(best)), pa.array(ranked[:, 0]), pa.array(runner_up)]
         return compute
     return prepare
 
 
-def with_language(docs: DataFrame, parser: tuple | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``language`` and ``language_score`` of the whole text.
+def with_language(docs: DataFrame, samples: list[dict[str, bytes]] | None, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``language`` and ``language_score`` of the whole text, by what ``learn_languages`` found.
 
     The score says how much cheaper the winner is than the next language, from 0 (a tie,
     which goes to the first name) to 1. Texts that are null or without a letter, and all
     texts if nothing was learnt, are ``und`` with score 0. ``keep`` names the columns to
     pass on (all by default); input columns with the names of results are replaced.
+
+    An executor holds the table of one part of ``samples`` at a time. Between parts, rows are
+    stored in the shared scratch folder with the best two costs so far.
     """
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("language", "language_score")]
-    unknown = [F.lit("und").alias("language"), F.lit(0.0).alias("language_score")]
-    if parser is None:
-        return docs.select(*(F.col(f"`{c}`") for c in kept), *unknown)
-    readable = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    source = docs.select(*(F.col(f"`{c}`") for c in kept), F.col(f"`{text}`").alias("_t"), readable.alias("_readable"))
-    found = with_text_results(source, "_t", "language string, language_score double",
-                              _identify(docs.sparkSession.sparkContext.broadcast(parser)), keep=[*kept, "_readable"])
-    return found.select(*(F.col(f"`{c}`") for c in kept),
-                        *(F.when(F.col("_readable"), F.col(c.split()[0])).otherwise(v).alias(c)
-                          for c, v in (("language", F.lit("und")), ("language_score", F.lit(0.0)))))
+    if samples is None:
+        return docs.select(*(F.col(f"`{c}`") for c in kept), F.lit("und").alias("language"), F.lit(0.0).alias("language_score"))
+    own = {c: f"own_column_{i}" for i, c in enumerate(kept)}
+    rows = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in own.items()), F.col(f"`{text}`").alias("text"),
+                       F.coalesce(F.col(f"`{text}`").rlike(r"\p{L}"), F.lit(False)).alias("readable"))
+    passed, spark = [*own.values(), "readable"], docs.sparkSession
+    for part, learnt in enumerate(samples):
+        last = part == len(samples) - 1
+        before = ["best", "cost", "next"] if part else []
+        table = spark.sparkContext.broadcast(build_parser(learnt))
+        rows = with_text_results(rows, "text", "found string, found_cost double, found_next double", _identify(table),
+                                 keep=[*passed, *before, *([] if last else ["text"])])
+        best, cost, runner_up = F.col("found"), F.col("found_cost"), F.col("found_next")
+        if part:
+            better = cost < F.col("cost")
+            runner_up = F.when(better, F.least("cost", runner_up)).otherwise(F.least("next", cost))
+            best, cost = F.when(better, best).otherwise(F.col("best")), F.least("cost", cost)
+        rows = rows.select(*passed, *([] if last else ["text"]), best.alias("best"), cost.alias("cost"), runner_up.alias("next"))
+        if not last:
+            rows = materialize(rows, new_output_dir(spark, "languages"))
+            table.unpersist()
+    sure = F.greatest(F.lit(0.0), F.least(F.lit(1.0), 1 - F.col("cost") / F.greatest("next", F.lit(1.0))))
+    return rows.select(*(F.col(name).alias(c) for c, name in own.items()),
+                       F.when(F.col("readable"), F.col("best")).otherwise("und").alias("language"),
+                       F.when(F.col("readable"), sure).otherwise(0.0).alias("language_score"))
