@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small, pairs_within
+from quarry.operators.joins import broadcast_if_small
+from quarry.operators.overlaps import common_rater_sums
+from quarry.session import keep
 
 
 def rated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -143,23 +145,18 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, min_raters: int = 20)
 
     ``similarity`` is the Pearson correlation of the two movies' scores over the raters of
     both, to 6 decimals; null if one of the movies has the same score from all of them. A
-    rater's score is the mean of all their ratings of the movie. The pairs of a rater go
-    straight into sums by pair of movies, and those of a heavy rater are made by many tasks.
+    rater's score is the mean of all their ratings of the movie. No pair is stored for single
+    raters (see ``common_rater_sums``).
     """
-    scores = catalogue_ratings(movies, ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull())) \
-        .groupBy("user_id", "movie_id").agg(F.avg("rating").alias("x"))
-    rated = scores.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_raters).select("movie_id")
-    # Scores around 0 lose fewer digits in sums of products.
-    centred = scores.join(broadcast_if_small(rated), "movie_id", "left_semi").withColumn("x", F.col("x") - 2.75)
-    pairs = pairs_within(centred, "user_id", "movie_id")
-    a, b = F.col("x_a"), F.col("x_b")
-    sums = pairs.groupBy(F.col("movie_id_a").alias("movie_a"), F.col("movie_id_b").alias("movie_b")).agg(
-        F.count(F.lit(1)).alias("raters"), F.sum(a).alias("sa"), F.sum(b).alias("sb"), F.sum(a * a).alias("saa"), F.sum(b * b).alias("sbb"),
-        F.sum(a * b).alias("sab"), (F.min(a) < F.max(a)).alias("differ_a"), (F.min(b) < F.max(b)).alias("differ_b"))
+    scores = keep(catalogue_ratings(movies, ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull()))
+                  # Scores around 0 lose fewer digits in sums of products.
+                  .groupBy("user_id", "movie_id").agg((F.avg("rating") - 2.75).alias("x")))
+    counts = scores.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_raters)
+    sums = common_rater_sums(scores, counts, min_raters)
     n = F.col("raters")
     spread = F.sqrt(n * F.col("saa") - F.col("sa") ** 2) * F.sqrt(n * F.col("sbb") - F.col("sb") ** 2)
     alike = F.greatest(F.least((n * F.col("sab") - F.col("sa") * F.col("sb")) / spread, F.lit(1.0)), F.lit(-1.0))
-    return sums.where(n >= min_raters).select(
+    return sums.select(
         "movie_a", "movie_b", "raters", F.when(F.col("differ_a") & F.col("differ_b"), F.round(alike, 6)).alias("similarity"))
 
 
