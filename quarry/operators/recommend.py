@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.best_scores import best_unseen
 from quarry.operators.joins import hot_keys, split_skewed_join
 from quarry.operators.ratings import catalogue_ratings
 from quarry.session import keep
@@ -151,31 +152,11 @@ def fit_recommender(movies: DataFrame, ratings: DataFrame, rank: int = 8, reg: f
 def recommend_with(model, rated: DataFrame, k: int = 10) -> DataFrame:
     """For each rater, the ``k`` movies they have not rated that ``model`` scores highest.
 
-    Candidates come from ALS's blocked top-k search. Raters are grouped by the power of
-    four at or above their number of rated movies, and a group with bound ``4^b`` asks
-    for ``k + 4^b`` candidates each, so after removing the rated ones at least ``k``
-    remain whenever the catalogue allows: the exclusion is exact, with no cap on how
-    many movies a rater has rated. Ties break by ``movie_id``. Output ``user_id, rank,
-    movie_id, score``.
+    Every rater's best are searched among all movies but the rated ones, so the exclusion is
+    exact, with no cap on how many movies a rater has rated. Ties break by ``movie_id``.
+    Output ``user_id, rank, movie_id, score``.
     """
-    counts = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    groups = keep(counts.withColumn("b", F.ceil(F.log(4.0, F.col("r"))).cast("int")))
-    # One small row per group: the distinct exponents (at most 32 of them).
-    exponents = sorted(r["b"] for r in groups.select("b").distinct().collect())
-    parts = []
-    for b in exponents:
-        users = groups.where(F.col("b") == b).select("user_id")
-        recs = model.recommendForUserSubset(users, k + 4**b)
-        parts.append(recs.select("user_id", F.explode("recommendations").alias("rec")))
-    cand = parts[0]
-    for p in parts[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.select("user_id", F.col("rec.movie_id").alias("movie_id"),
-                       F.col("rec.rating").cast("double").alias("score"))
-    fresh = cand.join(rated, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    top = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.select("user_id", F.col("rank").cast("int"), "movie_id", "score")
+    return best_unseen(model.userFactors, model.itemFactors, rated, k)
 
 
 def recommend_unrated(movies: DataFrame, ratings: DataFrame, k: int = 10, rank: int = 8,
