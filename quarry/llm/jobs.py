@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from quarry.llm import (collocations, decontamination, hidden_markov, importance, language, mixing, neardup, sharding, substrings, toxicity,
                         url_filter, vector_search)
-from quarry.session import read_table
+from quarry.session import materialize, new_output_dir, read_table
 
 # Texts at least this likely to be toxic are rejected.
 TOXIC = 0.3
@@ -70,13 +70,21 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """What a training run half as long again as the corpus takes of every document, and when.
 
     Sources weigh 5, 2 and 1 in turn; the heavy ones grow over the run as the light ones fade.
+    The mix is stored in training order, and ``places`` are a document's row numbers there.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % 3
     start, end = (F.element_at(F.array(*map(F.lit, w)), turn + 1) for w in ((2.5, 2.0, 1.5), (7.5, 2.0, 0.5)))
     weights = docs.select("source").distinct().select("source", start.alias("weight_start"), end.alias("weight_end"))
-    return mixing.curriculum(docs, weights, share=1.5, max_passes=2) \
-        .select("doc_id", "size", "source_size", "target", "taken", "runs")
+    out = new_output_dir(spark, "mix")
+    plan = mixing.curriculum(docs, weights, share=1.5, max_passes=2).drop("source")
+    plan = materialize(plan.select("*", F.col("runs").alias("moments"), F.monotonically_increasing_id().alias("row")), f"{out}/plan")
+    mix = mixing.with_places(materialize(mixing.in_training_order(plan), f"{out}/mix"))
+    own = ["doc_id", "size", "source_size", "target"]
+    taken = mix.groupBy("row").agg(*(F.first(c).alias(c) for c in own), F.sum("run_taken").alias("taken"), F.first("moments").alias("runs"),
+                                   F.sort_array(F.collect_list("place")).alias("places"))
+    left_out = plan.where(F.size("runs") == 0).select(*own, "taken", "runs", F.array().cast("array<bigint>").alias("places"))
+    return taken.drop("row").unionByName(left_out)
 
 
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -124,12 +124,23 @@ def _moment(start: Column) -> Column:
     return F.when(root > 0, 2 * demand / root).otherwise(0.0)
 
 
-def in_training_order(plan: DataFrame, key: str = "doc_id", position: str = "position") -> DataFrame:
+def in_training_order(plan: DataFrame, key: str = "doc_id", position: str = "position", words: str = "run_taken") -> DataFrame:
     """The rows of ``plan`` as the mix takes them: one per document and pass, range-sorted by position.
 
+    ``words`` are those that this pass takes.
+
     ``plan`` is the result of ``curriculum``, with all columns of the documents that are
     wanted here. Documents it never takes are left out.
     """
-    kept = [F.col(f"`{c}`") for c in plan.columns if c not in ("runs", position)]
+    kept = [F.col(f"`{c}`") for c in plan.columns if c not in ("runs", position, words)]
     return plan.select(*kept, F.explode("runs").alias("_r")) \
-        .select(*kept, F.col("_r.position").alias(position)).orderBy(position, key)
+        .select(*kept, F.col("_r.position").alias(position), F.col("_r.taken").alias(words)).orderBy(position, key)
+
+
+def with_places(mix: DataFrame, place: str = "place") -> DataFrame:
+    """Add each row's number in the mix, from 0. ``mix`` is stored in training order and read back."""
+    stored = mix.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return stored.join(F.broadcast(files), "_file").withColumn(place, F.col("_first") + F.col("_row")).drop("_file", "_row", "_first")

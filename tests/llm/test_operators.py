@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import (decontamination, fm_index, language, mixing, neardup, sharding, substrings, toxicity, url_filter,
+from quarry.llm import (decontamination, fm_index, jobs, language, mixing, neardup, sharding, substrings, toxicity, url_filter,
                         vector_search, warc)
 
 DOCS = "doc_id bigint, text string, source string, text_hash string, n_words string"
@@ -295,3 +295,13 @@ def test_bitmaps_never_differ_more_than_their_sets():
         differing = sum(int(x).bit_count() for x in a ^ b)
         assert differing <= len(np.setxor1d(first, second))
         assert differing > 0 or size == 1
+
+
+def test_mixed_sources_tell_each_document_its_places_in_the_stored_order(spark, docs, scratch):
+    docs.where("doc_id is not null").dropDuplicates(["doc_id"]).write.parquet(f"{scratch}/documents.parquet")
+    rows = jobs.mixed_sources(spark, scratch).collect()
+    assert len(rows) == spark.read.parquet(f"{scratch}/documents.parquet").count()
+    mix = sorted((place, run.position) for r in rows for place, run in zip(r.places, r.runs, strict=True))
+    assert [place for place, _ in mix] == list(range(len(mix)))
+    assert [at for _, at in mix] == sorted(at for _, at in mix)
+    assert all(r.taken == sum(run.taken for run in r.runs) for r in rows)
