@@ -118,7 +118,7 @@ class Shelf:
             r, c = open_[r], c + first
             if not len(r):
                 continue
-            exact = np.einsum("ij,ij->i", users[r].astype(np.float64), self.vectors[c].astype(np.float64)).astype(np.float32)
+            exact = np.cumsum(users[r] * self.vectors[c], axis=1, dtype=np.float32)[:, -1]
             rows, items, scores = np.concatenate([rows, r]), np.concatenate([items, c]), np.concatenate([scores, exact])
             order = np.lexsort((self.ids[items], -scores, rows))
             rows, items, scores = rows[order], items[order], scores[order]

@@ -5,7 +5,7 @@ from quarry.operators.best_scores import Shelf, best_unseen
 
 
 def _plain(users, ids, vectors, seen, k):
-    scores = np.einsum("ij,kj->ik", users.astype(float), vectors.astype(float)).astype(np.float32)
+    scores = np.cumsum(users[:, None] * vectors[None], axis=2, dtype=np.float32)[:, :, -1]
     best = {}
     for u, row in enumerate(scores):
         order = [i for i in np.lexsort((ids, -row)) if (u, ids[i]) not in seen]
