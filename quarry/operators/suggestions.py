@@ -51,27 +51,30 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
     friends = pairs.select(ends).select("e.*")
     listed = edges.select("user_id", F.col("friend_id").alias("candidate_id"))
 
-    met = pairs_within(friends.where(~F.col("m").isin(hubs)), "m", "user_id").groupBy("user_id_a", "user_id_b").agg(F.count(F.lit(1)).alias("n"))
-    both = F.explode(F.array(F.struct(F.col("user_id_a").alias("user_id"), F.col("user_id_b").alias("candidate_id")),
-                             F.struct(F.col("user_id_b").alias("user_id"), F.col("user_id_a").alias("candidate_id")))).alias("p")
-    met = materialize(met.select(both, "n").select("p.*", "n").join(listed, ["user_id", "candidate_id"], "left_anti"), f"{out}/met")
     order = [F.desc("mutual_count"), F.asc("candidate_id")]
+    near = None
+    others = friends.withColumn("hubs", F.lit(0).cast("long"))
+    if hubs:
+        bit = F.element_at(F.create_map(*(F.lit(x) for i, h in enumerate(hubs) for x in (h, 1 << i))), F.col("m"))
+        near = materialize(friends.where(F.col("m").isin(hubs)).groupBy("user_id").agg(F.bit_or(bit.cast("long")).alias("hubs")), f"{out}/near")
+        others = friends.where(~F.col("m").isin(hubs)).join(near, "user_id", "left")
+    # Pairs are shuffled once: who lists whom is looked up where they are counted.
+    a, b = F.least("user_id", "friend_id").alias("user_id_a"), F.greatest("user_id", "friend_id").alias("user_id_b")
+    lists = edges.groupBy(a, b).agg(F.max(F.col("user_id") < F.col("friend_id")).alias("a_lists"), F.max(F.col("user_id") > F.col("friend_id")).alias("b_lists"))
+    met = pairs_within(others, "m", "user_id").groupBy("user_id_a", "user_id_b") \
+        .agg((F.count(F.lit(1)) + F.max(_shared_hubs("hubs_a", "hubs_b"))).alias("mutual_count")).join(lists, ["user_id_a", "user_id_b"], "left")
+    side = lambda user, other, listed: F.when(~F.coalesce(listed, F.lit(False)), F.struct(F.col(user).alias("user_id"), F.col(other).alias("candidate_id")))
+    both = F.explode(F.array_compact(F.array(side("user_id_a", "user_id_b", F.col("a_lists")), side("user_id_b", "user_id_a", F.col("b_lists"))))).alias("p")
+    counted = _first(met.select(both, "mutual_count").select("p.*", "mutual_count"), "user_id", order, k)
     if not hubs:
-        return _first(met.withColumnRenamed("n", "mutual_count"), "user_id", order, k).select("user_id", "rank", "candidate_id", "mutual_count")
-
-    bit = F.element_at(F.create_map(*(F.lit(x) for i, h in enumerate(hubs) for x in (h, 1 << i))), F.col("m"))
-    near = materialize(friends.where(F.col("m").isin(hubs)).groupBy("user_id").agg(F.bit_or(bit.cast("long")).alias("hubs")), f"{out}/near")
-    own, other = near.select("user_id", F.col("hubs").alias("own")), near.select(F.col("user_id").alias("candidate_id"), F.col("hubs").alias("other"))
-    counted = met.join(own, "user_id", "left").join(other, "candidate_id", "left") \
-        .select("user_id", "candidate_id", (F.col("n") + _shared_hubs("own", "other")).alias("mutual_count"))
-    found = [_first(counted, "user_id", order, k).drop("rank")]
+        return counted.select("user_id", "rank", "candidate_id", "mutual_count")
+    found = [counted.drop("rank")]
 
     waiting, length = near, 4 * k
     while waiting.limit(1).count():
         lists = materialize(_lists(waiting, near, length), f"{out}/lists{length}")
         offers = split_skewed_join(waiting, lists, "hubs").select("user_id", "candidate_id", "mutual_count") \
-            .join(listed, ["user_id", "candidate_id"], "left_anti") \
-            .join(met, ["user_id", "candidate_id"], "left_anti").where(F.col("user_id") != F.col("candidate_id"))
+            .join(listed, ["user_id", "candidate_id"], "left_anti").where(F.col("user_id") != F.col("candidate_id"))
         offers = materialize(_first(offers, "user_id", order, k), f"{out}/offers{length}")
         found.append(offers.select("user_id", "candidate_id", "mutual_count"))
         # Whoever has fewer than k and a list that was cut short gets a longer one.
@@ -79,11 +82,13 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
         cut = lists.groupBy("hubs").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == length).select("hubs")
         waiting = materialize(waiting.join(enough, "user_id", "left_anti").join(F.broadcast(cut), "hubs", "left_semi"), f"{out}/waiting{length}")
         length *= LONGER
-    # A member who came round again has some candidates twice.
+    # Offers count shared hubs only. A candidate may come again with all shared friends, or from
+    # a longer list; the largest count is the full one for whoever is among the first k.
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)
-    return _first(every.distinct(), "user_id", order, k).select("user_id", "rank", "candidate_id", "mutual_count")
+    every = every.groupBy("user_id", "candidate_id").agg(F.max("mutual_count").alias("mutual_count"))
+    return _first(every, "user_id", order, k).select("user_id", "rank", "candidate_id", "mutual_count")
 
 
 def _lists(waiting: DataFrame, near: DataFrame, length: int) -> DataFrame:

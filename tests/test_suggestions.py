@@ -7,6 +7,7 @@ import pytest
 
 from quarry.operators.joins import pairs_within
 from quarry.operators.suggestions import suggest_friends
+from quarry.session import materialize
 
 
 def plain(edges, k):
@@ -48,3 +49,19 @@ def test_pairs_of_a_large_group_come_once(spark):
     got = pairs_within(spark.createDataFrame(rows, "k string, i bigint, v bigint"), "k", "i", block=7)
     want = [("a", i, i * 10, j, j * 10) for i in range(40) for j in range(i + 1, 40)] + [("b", 0, 6, 1, 5)]
     assert sorted(tuple(r) for r in got.select("k", "i_a", "v_a", "i_b", "v_b").collect()) == want
+
+
+def test_pairs_with_a_shared_friend_are_never_stored(spark, monkeypatch):
+    stored = []
+
+    def counted(df, path):
+        table = materialize(df, path)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr("quarry.operators.suggestions.materialize", counted)
+    edges = [e for centre in (0, 1) for m in range(2, 62) for e in ((centre, m), (m, centre))]
+    df = spark.createDataFrame(edges, "user_id bigint, friend_id bigint")
+    got = suggest_friends(df, 3, max_hubs=1, hub_degree=50).collect()
+    assert sorted(tuple(r) for r in got) == plain(set(edges), 3)
+    assert max(stored) < 60 * 59
