friend_recommendations: count each member's candidates in one sized task

Symptom: counting members with a shared friend spilled to disk, and more so the more members there are.
Evidence: with 120,000 members and a 3 GB heap for six tasks, 1,057 MB spilled (85 MB on disk). Counting before the shuffle merged only 8% of the pairs but held them all, and a task held up to 428 MB whatever the number of pairs.
Fix: pairs go straight to the task of their member, which counts them, drops listed members and keeps the first k. The number of tasks follows from the number of pairs; members with very many friends are dealt out over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2164 -> 1563 s, shuffle 7.94 -> 6.34 GB, spill 1.91 -> 0.00 GB, read 1.47 -> 1.57 GB, longest task 38 -> 9 s, peak JVM execution memory of a task 1233 -> 570 MB; at 6 GB of input CPU 10259 -> 8857 s, shuffle 53.79 -> 41.82 GB, spill 15.34 -> 0.13 GB, read 9.00 -> 8.88 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 1783 -> 839 MB; with hot keys, at 1 GB of input CPU 1926 -> 1679 s, shuffle 7.94 -> 6.34 GB, spill 1.90 -> 0.00 GB, read 1.49 -> 1.61 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 1233 -> 570 MB.

@@ -84,17 +84,23 @@ def split_skewed_join(big: DataFrame, small: DataFrame, key: str, how: str = "in
 PAIR_ROWS = 1_000
 
 
-def pairs_within(rows: DataFrame, key: str, item: str, block: int = PAIR_ROWS) -> DataFrame:
+def pairs_within(rows: DataFrame, key: str, item: str, block: int = PAIR_ROWS, both_ways: bool = False,
+                 tasks: int | None = None) -> DataFrame:
     """Every two rows of ``rows`` with the same ``key`` and different ``item``, the smaller item first.
 
     The columns other than ``key`` come twice, ending in ``_a`` and ``_b``. A key with many
     rows is cut into parts of about ``block`` rows, and each part meets a copy of all its
     rows, so the pairs of one key are made by many tasks. Pairs stream into what follows;
-    aggregate them before anything that stores or shuffles them.
+    aggregate them before anything that stores them. With ``both_ways``, every pair also
+    comes with the larger item first. ``tasks`` is the number of tasks that make the pairs,
+    for callers who know how many there are.
     """
     sizes = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_parts")).where(F.col(key).isNotNull())
     sized = split_skewed_join(rows, sizes, key)
     others = [c for c in rows.columns if c != key]
     a = sized.select(key, F.pmod(F.xxhash64(item), F.col("_parts")).cast("int").alias("_part"), *(F.col(c).alias(f"{c}_a") for c in others))
     b = sized.select(key, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"), *(F.col(c).alias(f"{c}_b") for c in others))
-    return a.join(b, [key, "_part"]).where(F.col(f"{item}_a") < F.col(f"{item}_b")).drop("_part")
+    if tasks:
+        a, b = a.repartition(tasks, key, "_part"), b.repartition(tasks, key, "_part")
+    first, second = F.col(f"{item}_a"), F.col(f"{item}_b")
+    return a.join(b, [key, "_part"]).where(first != second if both_ways else first < second).drop("_part")

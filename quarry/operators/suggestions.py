@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import degrees, mutual_pairs
-from quarry.operators.joins import pairs_within, split_skewed_join
+from quarry.operators.joins import heavy_keys, pairs_within, split_skewed_join
 from quarry.session import keep, materialize, new_output_dir
 
 # Most members treated as hubs, the largest ones. There may be as many bitmaps as sets of hubs.
@@ -23,6 +23,9 @@ MAX_HUBS = 12
 # Fewest friends of a hub: others stand between few enough pairs to write them.
 HUB_DEGREE = 200
 
+# About how many pairs with a shared friend one task makes or counts, so that it holds few at any size.
+TASK_PAIRS = 1_000_000
+
 # How much longer lists get for members who already know everyone on theirs.
 LONGER = 16
 
@@ -31,7 +34,7 @@ def _shared_hubs(a: str, b: str):
     return F.bit_count(F.coalesce(a, F.lit(0)).bitwiseAND(F.coalesce(b, F.lit(0))))
 
 
-def _first(rows: DataFrame, by: str, order: list, k: int) -> DataFrame:
+def _first(rows: DataFrame, by: str | list, order: list, k: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col("rank") <= k)
 
 
@@ -44,8 +47,11 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
     """
     out = new_output_dir(edges.sparkSession, "suggestions")
     pairs = keep(mutual_pairs(edges))
-    largest = degrees(pairs).where(F.col("degree") >= hub_degree).orderBy(F.desc("degree"), "user_id").limit(max_hubs)
+    sizes = keep(degrees(pairs))
+    largest = sizes.where(F.col("degree") >= hub_degree).orderBy(F.desc("degree"), "user_id").limit(max_hubs)
     hubs = [r.user_id for r in largest.collect()]
+    pairs_met = sizes.where(~F.col("user_id").isin(hubs)).agg(F.sum(F.col("degree") * (F.col("degree") - 1))).first()[0] or 0
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, -(-pairs_met // TASK_PAIRS))
     ends = F.explode(F.array(F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("m")),
                              F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("m")))).alias("e")
     friends = pairs.select(ends).select("e.*")
@@ -58,17 +64,20 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
         bit = F.element_at(F.create_map(*(F.lit(x) for i, h in enumerate(hubs) for x in (h, 1 << i))), F.col("m"))
         near = materialize(friends.where(F.col("m").isin(hubs)).groupBy("user_id").agg(F.bit_or(bit.cast("long")).alias("hubs")), f"{out}/near")
         others = friends.where(~F.col("m").isin(hubs)).join(near, "user_id", "left")
-    # Pairs are shuffled once: who lists whom is looked up where they are counted.
-    a, b = F.least("user_id", "friend_id").alias("user_id_a"), F.greatest("user_id", "friend_id").alias("user_id_b")
-    lists = edges.groupBy(a, b).agg(F.max(F.col("user_id") < F.col("friend_id")).alias("a_lists"), F.max(F.col("user_id") > F.col("friend_id")).alias("b_lists"))
-    met = pairs_within(others, "m", "user_id").groupBy("user_id_a", "user_id_b") \
-        .agg((F.count(F.lit(1)) + F.max(_shared_hubs("hubs_a", "hubs_b"))).alias("mutual_count")).join(lists, ["user_id_a", "user_id_b"], "left")
-    side = lambda user, other, listed: F.when(~F.coalesce(listed, F.lit(False)), F.struct(F.col(user).alias("user_id"), F.col(other).alias("candidate_id")))
-    both = F.explode(F.array_compact(F.array(side("user_id_a", "user_id_b", F.col("a_lists")), side("user_id_b", "user_id_a", F.col("b_lists"))))).alias("p")
-    counted = _first(met.select(both, "mutual_count").select("p.*", "mutual_count"), "user_id", order, k)
+    # A member's candidates are counted and ranked in one task, after the only shuffle of pairs. Members with
+    # very many friends are dealt out by candidate. Whom a member lists comes along, without shared hubs.
+    dealt = F.col("user_id").isin(heavy_keys(sizes, "user_id", "degree"))
+    met = pairs_within(others, "m", "user_id", both_ways=True, tasks=tasks).select(
+        F.col("user_id_a").alias("user_id"), F.col("user_id_b").alias("candidate_id"), _shared_hubs("hubs_a", "hubs_b").alias("shared_hubs"))
+    counted = met.unionByName(listed.withColumn("shared_hubs", F.lit(None).cast("int"))) \
+        .withColumn("part", F.when(dealt, F.pmod(F.xxhash64("candidate_id"), F.lit(tasks))).otherwise(0)) \
+        .repartition(tasks, "user_id", "part").groupBy("user_id", "part", "candidate_id") \
+        .agg((F.count(F.lit(1)) + F.max("shared_hubs")).alias("mutual_count"), F.max(F.isnull("shared_hubs")).alias("listed")) \
+        .where(~F.col("listed"))
+    counted = _first(counted, ["user_id", "part"], order, k).select("user_id", "candidate_id", "mutual_count")
     if not hubs:
-        return counted.select("user_id", "rank", "candidate_id", "mutual_count")
-    found = [counted.drop("rank")]
+        return _first(counted, "user_id", order, k).select("user_id", "rank", "candidate_id", "mutual_count")
+    found = [counted]
 
     waiting, length = near, 4 * k
     while waiting.limit(1).count():

@@ -1,6 +1,7 @@
 """Friend suggestions on graphs with hubs, against all paths of two steps. The graphs are made up."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -65,3 +66,23 @@ def test_pairs_with_a_shared_friend_are_never_stored(spark, monkeypatch):
     got = suggest_friends(df, 3, max_hubs=1, hub_degree=50).collect()
     assert sorted(tuple(r) for r in got) == plain(set(edges), 3)
     assert max(stored) < 60 * 59
+
+
+def test_tasks_grow_with_the_pairs_they_count(spark, monkeypatch):
+    monkeypatch.setattr("quarry.operators.suggestions.TASK_PAIRS", 100)
+    edges = [e for centre in (0, 1) for m in range(2, 32) for e in ((centre, m), (m, centre))]
+    got = suggest_friends(spark.createDataFrame(edges, "user_id bigint, friend_id bigint"), 3)
+    # 30 friends of either centre meet both ways, and so do the two friends of each of the 30.
+    tasks = -(-(2 * 30 * 29 + 30 * 2) // 100)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(rf"RepartitionByExpression \[.*\], {tasks}\b", plan)) == 3
+    assert sorted(tuple(r) for r in got.collect()) == plain(set(edges), 3)
+
+
+@pytest.mark.parametrize("hub_degree", [20, 10_000])
+def test_members_with_many_friends_may_be_dealt_out(spark, monkeypatch, hub_degree):
+    monkeypatch.setattr("quarry.operators.suggestions.heavy_keys", lambda *_: [0, 1, 2])
+    rng = random.Random(6)
+    edges = {e for a in range(60) for b in range(a) if rng.random() < (0.6 if b < 3 else 0.05) for e in ((a, b), (b, a))}
+    df = spark.createDataFrame(sorted(edges), "user_id bigint, friend_id bigint")
+    assert sorted(tuple(r) for r in suggest_friends(df, 3, 2, hub_degree).collect()) == plain(edges, 3)
