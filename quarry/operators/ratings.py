csv_rating_reports: average each movie's ratings once for all four reports

Symptom: the job read all ratings again for each of its four reports, after parsing and storing every column of them.
Evidence: 25.0 million rows read for 4.0 million ratings; parsing the ratings took 39 of the task seconds, much of it for times that no report uses.
Fix: the averages are computed while the CSV files are read, and stored instead of the ratings. All reports share them, and only tags that match are stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 855 -> 285 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.59 GB, longest task 48 -> 7 s, peak JVM execution memory of a task 54 -> 38 MB; at 6 GB of input CPU 3951 -> 810 s, shuffle 0.66 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 19.37 -> 15.99 GB, longest task 62 -> 10 s, peak JVM execution memory of a task 146 -> 96 MB; with hot keys, at 1 GB of input CPU 840 -> 285 s, shuffle 0.07 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.54 GB, longest task 47 -> 7 s, peak JVM execution memory of a task 54 -> 38 MB.

@@ -37,7 +37,14 @@ def catalogue_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return ratings.join(ids, "movie_id", "left_semi")
 
 
-def _movie_averages(ratings: DataFrame) -> DataFrame:
+def movie_averages(ratings: DataFrame) -> DataFrame:
+    """``movie_id, avg_rating`` for every rated movie, in the catalogue or not.
+
+    The average-rating operators take this table in place of ``ratings``, so several
+    reports can share it instead of each reading all ratings.
+    """
+    if "avg_rating" in ratings.columns:
+        return ratings
     # Aggregate first: partial sums per task, then one small row per movie to join.
     return ratings.groupBy("movie_id").agg(F.avg("rating").alias("avg_rating"))
 
@@ -48,7 +55,7 @@ def average_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Every row counts, repeats and re-ratings included; null ratings are skipped, so a
     movie whose ratings are all null has a null average.
     """
-    return _movie_averages(ratings).join(movies.select("movie_id"), "movie_id", "left_semi")
+    return movie_averages(ratings).join(movies.select("movie_id"), "movie_id", "left_semi")
 
 
 def lowest_rated(movies: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -73,7 +80,7 @@ def ratings_for_tag(movies: DataFrame, ratings: DataFrame, tags: DataFrame, tag:
     count once each, from every rater, however many matching tag rows the movie has.
     """
     chosen = _tagged_movies(movies, tags, tag)
-    return _movie_averages(ratings).join(chosen, "movie_id").select(
+    return movie_averages(ratings).join(chosen, "movie_id").select(
         "movie_id", "title", F.lit(tag).alias("tag"), "avg_rating"
     )
 
@@ -83,7 +90,7 @@ def ratings_for_tag_and_genre(movies: DataFrame, ratings: DataFrame, tags: DataF
     """As ``ratings_for_tag``, for movies whose ``genres`` text contains ``genre`` (case-sensitive)."""
     in_genre = movies.where(F.col("genres").contains(genre))
     chosen = _tagged_movies(in_genre, tags, tag)
-    return _movie_averages(ratings).join(chosen, "movie_id").select(
+    return movie_averages(ratings).join(chosen, "movie_id").select(
         "movie_id", "title", F.lit(tag).alias("tag"), "genres", "avg_rating"
     )
 

@@ -118,11 +118,14 @@ def csv_reports(spark: SparkSession, movies: str, ratings: str, tags: str, out:
     for name in names:
         if path_exists(spark, f"{out}/{name}/csv"):
             raise FileExistsError(f"{out}/{name}/csv exists; a report never replaces an earlier one")
-    # Parsed once; every report reads the stored tables.
-    m, r, t = (materialize(read_csv_table(spark, path, kind, line_breaks=True), f"{new_output_dir(spark, 'csv_tables')}/{kind}")
-               for path, kind in ((movies, "movies"), (ratings, "ratings"), (tags, "tags")))
-    found = (R.average_ratings(m, r).join(m.select("movie_id", "title"), "movie_id"), R.lowest_rated(m, r, k),
-             R.ratings_for_tag(m, r, t, tag), R.ratings_for_tag_and_genre(m, r, t, tag, genre))
+    parsed = lambda path, kind: read_csv_table(spark, path, kind, line_breaks=True)
+    # Each file is parsed once. The reports share the averages, so no rating is stored or read again.
+    store = new_output_dir(spark, "csv_tables")
+    m = materialize(parsed(movies, "movies"), f"{store}/movies")
+    averages = materialize(R.movie_averages(parsed(ratings, "ratings")), f"{store}/averages")
+    t = materialize(parsed(tags, "tags").where(F.col("tag") == F.lit(tag)), f"{store}/tags")
+    found = (R.average_ratings(m, averages).join(m.select("movie_id", "title"), "movie_id"), R.lowest_rated(m, averages, k),
+             R.ratings_for_tag(m, averages, t, tag), R.ratings_for_tag_and_genre(m, averages, t, tag, genre))
     union = None
     for name, report in zip(names, found):
         stored = _report(report, f"{out}/{name}", ["rank"] if name == "lowest" else None)

@@ -95,3 +95,16 @@ def test_similar_movies_need_common_raters_and_different_scores(spark):
     ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
     got = sorted(tuple(r) for r in R.similar_movies(movies, ratings).collect())
     assert got == [(1, 2, 25, -1.0), (1, 3, 25, None), (2, 3, 25, None)]
+
+
+def test_averages_stand_for_ratings_with_nulls_and_repeats(spark):
+    movies = spark.createDataFrame([(1, "A", "Drama"), (1, "A", "Drama"), (2, "B", "Thriller"), (3, "C", "Thriller"), (4, "D", "")],
+                                   "movie_id bigint, title string, genres string")
+    ratings = spark.createDataFrame([(1, 1, 3.0), (1, 1, 3.0), (2, 1, 0.5), (1, 2, None), (1, 3, 4.5), (2, 3, None), (1, None, 1.0), (1, 9, 1.0)],
+                                    "user_id bigint, movie_id bigint, rating double")
+    tags = spark.createDataFrame([(m, t) for m in (1, 2, 2, 3, 9, None) for t in ("x", None)], "movie_id bigint, tag string")
+    averages = R.movie_averages(ratings)
+    for report in (lambda r: R.average_ratings(movies, r), lambda r: R.lowest_rated(movies, r, 2), lambda r: R.ratings_for_tag(movies, r, tags, "x"),
+                   lambda r: R.ratings_for_tag_and_genre(movies, r, tags, "x", "Thriller")):
+        rows = report(ratings).collect()
+        assert rows and sorted(map(str, rows)) == sorted(map(str, report(averages).collect()))

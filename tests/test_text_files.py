@@ -4,6 +4,7 @@ import pytest
 
 from quarry.plans.graph import text_files_report
 from quarry.plans.ratings import csv_reports
+from quarry.session import materialize
 from quarry.sinks.files import write_csv
 
 TITLES = ['Plain', ' outer spaces ', 'a "quote", a comma', "two\nlines", "carriage\rreturn", "both\r\nat once", "back\\slash", '\\"', "Ünïcode 日本", "", '"', ",", "\n"]
@@ -31,6 +32,20 @@ def test_odd_titles_survive_the_csv_files(spark, study, scratch):
         csv_reports(spark, *study, out=f"{scratch}/out")
 
 
+def test_reports_store_averages_instead_of_ratings(spark, study, monkeypatch):
+    stored = []
+
+    def noted(df, path):
+        table = materialize(df, path)
+        stored.append(table)
+        return table
+
+    monkeypatch.setattr("quarry.plans.ratings.materialize", noted)
+    csv_reports(spark, *study)
+    assert len(stored) == 7 and not any("rating" in t.columns for t in stored)
+    assert max(t.count() for t in stored) == len(TITLES) + 1
+
+
 def test_malformed_lines_are_set_aside(spark, scratch):
     text = lambda name, *lines: spark.createDataFrame([(x,) for x in lines], "value string").write.text(f"{scratch}/{name}")
     text("friends", "1\t2,3", "2\t1,3", "3\t1,2,x", "1\t2,3", "4 1", "5\t1\t2", "", "six\t1", "7\t")
