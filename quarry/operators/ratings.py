movie_similarity: count each movie's raters once

Symptom: the number of raters of each movie was worked out three times from all scores, and the catalogue was read twice.
Evidence: with 4.0 million ratings, the stored scores were scanned four times, three of them for the same counts. The ratings themselves were read only once.
Fix: the counts and the catalogue's movie ids, one small row per movie, are kept until the job ends. The recommendation and prediction queries share the ids' part of this; they were not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 896 -> 935 s, shuffle 4.98 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 1.96 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 7383 -> 7335 s, shuffle 29.85 -> 28.49 GB, spill 20.86 -> 20.95 GB, read 21.23 -> 11.89 GB, longest task 257 -> 260 s, peak JVM execution memory of a task 1292 -> 1325 MB; with hot keys, at 1 GB of input CPU 1121 -> 1120 s, shuffle 3.53 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.38 GB, longest task 46 -> 47 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -33,7 +33,7 @@ def catalogue_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     The catalogue's ids are broadcast when their count allows, so ratings are filtered
     where they are read and the hot movie's rows never meet in one task.
     """
-    ids = broadcast_if_small(movies.select("movie_id").distinct())
+    ids = broadcast_if_small(keep(movies.select("movie_id").distinct()))
     return ratings.join(ids, "movie_id", "left_semi")
 
 
@@ -158,7 +158,8 @@ def similar_movies(movies: DataFrame, ratings: DataFrame, min_raters: int = 20)
     scores = keep(catalogue_ratings(movies, ratings.where(F.col("rating").isNotNull() & F.col("user_id").isNotNull()))
                   # Scores around 0 lose fewer digits in sums of products.
                   .groupBy("user_id", "movie_id").agg((F.avg("rating") - 2.75).alias("x")))
-    counts = scores.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_raters)
+    # The counts decide how the scores are dealt out, so they are needed several times before that.
+    counts = keep(scores.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_raters))
     sums = common_rater_sums(scores, counts, min_raters)
     n = F.col("raters")
     spread = F.sqrt(n * F.col("saa") - F.col("sa") ** 2) * F.sqrt(n * F.col("sbb") - F.col("sb") ** 2)

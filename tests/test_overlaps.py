@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -44,3 +45,13 @@ def test_every_two_blocks_meet_in_one_partition(spark):
     meetings = [(min(a.k, b.k), max(a.k, b.k)) for a in dealt if a.step == 0 for b in dealt
                 if a.p == b.p and (b.step > 0 or a.k < b.k)]
     assert len(block) == 40 and sorted(meetings) == sorted(combinations(range(40), 2))
+
+
+def test_raters_are_counted_once_and_nulls_and_repeats_change_nothing(spark):
+    scores, movies, ratings = _random_ratings(spark)
+    plain = R.similar_movies(movies, ratings, 15)
+    plan = plain._jdf.queryExecution().withCachedData().toString()
+    assert re.search(r"InMemoryRelation \[movie_id#\d+L?, n#\d+L?\]", plan)
+    odd = spark.createDataFrame([(None, 1, 1.0), (1, None, 1.0), (2, 1, None), (3, 99, 1.0)], ratings.schema)
+    repeated = R.similar_movies(movies.union(movies), ratings.union(ratings).union(odd), 15)
+    assert sorted(map(tuple, repeated.collect())) == sorted(map(tuple, plain.collect())) != []
