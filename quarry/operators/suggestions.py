@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import degrees, mutual_pairs
-from quarry.operators.joins import heavy_keys, pairs_within, split_skewed_join
+from quarry.operators.joins import MIN_HOT_ROWS, heavy_keys, pairs_within, split_skewed_join
 from quarry.session import keep, materialize, new_output_dir
 
 # Most members treated as hubs, the largest ones. There may be as many bitmaps as sets of hubs.
@@ -50,7 +50,8 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
     sizes = keep(degrees(pairs))
     largest = sizes.where(F.col("degree") >= hub_degree).orderBy(F.desc("degree"), "user_id").limit(max_hubs)
     hubs = [r.user_id for r in largest.collect()]
-    pairs_met = sizes.where(~F.col("user_id").isin(hubs)).agg(F.sum(F.col("degree") * (F.col("degree") - 1))).first()[0] or 0
+    between = F.when(~F.col("user_id").isin(hubs), F.col("degree") * (F.col("degree") - 1))
+    friendships, pairs_met = (n or 0 for n in sizes.agg(F.sum("degree"), F.sum(between)).first())
     tasks = max(edges.sparkSession.sparkContext.defaultParallelism, -(-pairs_met // TASK_PAIRS))
     ends = F.explode(F.array(F.struct(F.col("user_a").alias("user_id"), F.col("user_b").alias("m")),
                              F.struct(F.col("user_b").alias("user_id"), F.col("user_a").alias("m")))).alias("e")
@@ -65,8 +66,8 @@ def suggest_friends(edges: DataFrame, k: int = 10, max_hubs: int = MAX_HUBS, hub
         near = materialize(friends.where(F.col("m").isin(hubs)).groupBy("user_id").agg(F.bit_or(bit.cast("long")).alias("hubs")), f"{out}/near")
         others = friends.where(~F.col("m").isin(hubs)).join(near, "user_id", "left")
     # A member's candidates are counted and ranked in one task, after the only shuffle of pairs. Members with
-    # very many friends are dealt out by candidate. Whom a member lists comes along, without shared hubs.
-    dealt = F.col("user_id").isin(heavy_keys(sizes, "user_id", "degree"))
+    # a whole task's share of friends are dealt out by candidate. Whom a member lists comes along, without shared hubs.
+    dealt = F.col("user_id").isin(heavy_keys(sizes, "user_id", "degree", max(MIN_HOT_ROWS, friendships // tasks)))
     met = pairs_within(others, "m", "user_id", both_ways=True, tasks=tasks).select(
         F.col("user_id_a").alias("user_id"), F.col("user_id_b").alias("candidate_id"), _shared_hubs("hubs_a", "hubs_b").alias("shared_hubs"))
     counted = met.unionByName(listed.withColumn("shared_hubs", F.lit(None).cast("int"))) \
